@@ -136,15 +136,37 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+# Content compared, after load time and file, to choose among versions of one
+# ticket id, so that the choice does not depend on row order; only exact copies
+# are left for the row id to separate.
+VERSION_ORDER = (
+    "loaded_at",
+    "source_file",
+    "call_number",
+    "assigned_team",
+    "assigned_technician",
+    "status",
+    "created_date",
+    "resolved_date",
+    "company_name",
+    "category",
+    "problem_type",
+    "description",
+    "resolution_time_hours",
+    "priority",
+)
+
+
 def duplicate_flags(df: DataFrame) -> DataFrame:
     """Add ``_duplicate``: true on every row of a shared ticket_id except the kept one.
 
     The kept row has the latest loaded_at, then the greater source_file, then
-    the greater row id. The keeper of each id comes from a map-side combined
-    aggregate and is joined back; a hot id is split by adaptive skew handling
-    instead of being gathered in one task as a window would.
+    the greater content (``VERSION_ORDER``), then the greater row id. The
+    keeper of each id comes from a map-side combined aggregate and is joined
+    back; a hot id is split by adaptive skew handling instead of being
+    gathered in one task as a window would.
     """
-    version = F.struct(F.col("loaded_at"), F.col("source_file"), F.col(ROW_ID))
+    version = F.struct(*[F.col(c) for c in VERSION_ORDER if c in df.columns], F.col(ROW_ID))
     keyed = df.where(F.col("ticket_id").isNotNull())
     keepers = keyed.groupBy(F.col("ticket_id").alias("_kid")).agg(F.max(version).alias("_keep"))
     joined = keyed.join(keepers, keyed["ticket_id"] == keepers["_kid"], "inner")

@@ -286,3 +286,212 @@ NEWEST_FIRST = f"""SELECT row_number() OVER (ORDER BY created_date DESC NULLS LA
 FROM desk_tickets"""
 
 DATE_RANGE = "SELECT min(created_date) AS date_range_start, max(created_date) AS date_range_end FROM desk_tickets"
+
+# ---------------------------------------------------------------- export reports
+
+
+def _parse_ts(c: str) -> str:
+    s = _strip(c)
+    time = r"( \d{1,2}:\d{2}(:\d{2})?)?"
+    forms = [
+        (r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
+        (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"),
+        (r"\d{4}/\d{1,2}/\d{1,2}", "%Y/%m/%d"),
+    ]
+    cases = " ".join(
+        f"WHEN regexp_full_match({s}, '{pat}{time}') THEN "
+        f"try_strptime({s}, ['{fmt} %H:%M:%S', '{fmt} %H:%M', '{fmt}'])"
+        for pat, fmt in forms
+    )
+    return f"CAST(CASE {cases} END AS TIMESTAMP)"
+
+
+def _hours(c: str) -> str:
+    s = _strip(c)
+    value = f"TRY_CAST({s} AS DOUBLE)"
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+        f"AND isfinite({value}) THEN {value} END"
+    )
+
+
+_EXPORT_COLUMNS = (
+    "ticket_id, call_number, assigned_team, assigned_technician, status, created_date, resolved_date, "
+    "company_name, category, problem_type, description, resolution_time_hours, priority, source_file, loaded_at"
+)
+
+CLEANED_EXPORTS = f"""parsed AS (
+  SELECT dispatch_no AS ticket_id, call_no AS call_number, {_label("csr")} AS assigned_team,
+    {_label("techassigned")} AS assigned_technician, {_label("status")} AS status,
+    {_parse_ts("dispatch_date")} AS created_date, {_parse_ts("close_date")} AS resolved_date,
+    company_name, {_label("problemcode")} AS category, problem AS problem_type,
+    problem_description AS description, {_hours("responsetime")} AS resolution_time_hours,
+    {_label("priority")} AS priority, source_file, loaded_at,
+    dispatch_date AS created_text, close_date AS resolved_text, responsetime AS hours_text
+  FROM ticket_exports
+),
+cleaned AS (
+  SELECT *, {_calendar("created_date")} FROM parsed
+)"""
+
+_CLEANED_COLUMNS = _EXPORT_COLUMNS + ", created_week, created_month, created_weekday"
+
+MAP_FIELDS = """SELECT dispatch_no AS ticket_id, call_no AS call_number, csr AS assigned_team,
+  techassigned AS assigned_technician, status, dispatch_date AS created_date, close_date AS resolved_date,
+  company_name, problemcode AS category, problem AS problem_type, problem_description AS description,
+  responsetime AS resolution_time_hours, priority, source_file, loaded_at
+FROM ticket_exports"""
+
+PARSE_DATES = f"""SELECT dispatch_no AS ticket_id, dispatch_date AS created_text,
+  {_parse_ts("dispatch_date")} AS created_date, close_date AS resolved_text,
+  {_parse_ts("close_date")} AS resolved_date
+FROM ticket_exports"""
+
+COERCE_HOURS = f"""SELECT dispatch_no AS ticket_id, responsetime AS hours_text,
+  {_hours("responsetime")} AS resolution_time_hours
+FROM ticket_exports"""
+
+CLEAN_TICKETS = f"WITH {CLEANED_EXPORTS}\nSELECT {_CLEANED_COLUMNS} FROM cleaned"
+
+NULL_PROFILE = f"""WITH {CLEANED_EXPORTS},
+counts AS (SELECT {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _CLEANED_COLUMNS.split(", "))}
+  FROM cleaned)
+SELECT column_name, null_count FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+WHERE null_count > 0"""
+
+_RAW_COLUMNS = (
+    "dispatch_no", "call_no", "csr", "techassigned", "status", "dispatch_date", "close_date", "company_name",
+    "problemcode", "problem", "problem_description", "responsetime", "priority", "source_file", "loaded_at",
+)
+
+MAPPING_PREVIEW = f"""WITH counts AS (
+  SELECT {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _RAW_COLUMNS)} FROM ticket_exports
+),
+long AS (SELECT * FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME source_column VALUE null_count))
+SELECT h.source_column, h.target_column, l.null_count
+FROM long l JOIN header_map h ON h.source_column = l.source_column"""
+
+_PREVIEW_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in ("loaded_at", "source_file", "dispatch_no")
+    + tuple(c for c in _RAW_COLUMNS if c not in ("loaded_at", "source_file", "dispatch_no"))
+)
+
+IMPORT_PREVIEW = f"""SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {_PREVIEW_ORDER}) AS INTEGER) AS row_number,
+    {", ".join(_RAW_COLUMNS)}, count(*) OVER () AS total_rows
+  FROM ticket_exports
+) WHERE row_number <= 5"""
+
+_REASON_CHECKS = (
+    ("missing_ticket_id", "ticket_id IS NULL OR ticket_id = ''"),
+    ("duplicate_ticket_id", "dup"),
+    ("missing_created_date", "created_date IS NULL"),
+    ("missing_category", "category IS NULL OR category = ''"),
+    ("missing_priority", "priority IS NULL OR priority = ''"),
+    ("missing_team", "assigned_team IS NULL OR assigned_team = ''"),
+    ("missing_status", "status IS NULL OR status = ''"),
+    (
+        "too_long",
+        "coalesce(length(ticket_id) > 50 OR length(priority) > 50 OR length(status) > 50 "
+        "OR length(category) > 100 OR length(assigned_team) > 100 OR length(assigned_technician) > 100 "
+        "OR length(created_month) > 20 OR length(created_weekday) > 20, false)",
+    ),
+)
+
+_VERSION_ORDER = (
+    "loaded_at", "source_file", "call_number", "assigned_team", "assigned_technician", "status",
+    "created_date", "resolved_date", "company_name", "category", "problem_type", "description",
+    "resolution_time_hours", "priority",
+)
+
+CHECKED_EXPORTS = f"""{CLEANED_EXPORTS},
+ranked AS (
+  SELECT *, ticket_id IS NOT NULL AND row_number() OVER (
+    PARTITION BY ticket_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _VERSION_ORDER)}) > 1 AS dup
+  FROM cleaned
+),
+checked AS (
+  SELECT *, list_filter([{", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in _REASON_CHECKS)}],
+    lambda r: r IS NOT NULL) AS reasons
+  FROM ranked
+)"""
+
+VALIDATE_TICKETS = f"""WITH {CHECKED_EXPORTS}
+SELECT ticket_id, source_file, loaded_at, reasons FROM checked WHERE len(reasons) > 0"""
+
+
+def _unparsed(text: str, value: str) -> str:
+    return f"coalesce({_strip(text)} <> '' AND {value} IS NULL, false)"
+
+
+EXPORT_QUALITY_REPORT = f"""WITH {CHECKED_EXPORTS}
+SELECT source_file, min(loaded_at) AS first_loaded_at, count(*) AS total_rows,
+  count(*) FILTER (WHERE len(reasons) > 0) AS rejected_rows,
+  {", ".join(f"count(*) FILTER (WHERE list_contains(reasons, '{n}')) AS {n}" for n, _ in _REASON_CHECKS)},
+  count(*) FILTER (WHERE {_unparsed("created_text", "created_date")}
+    OR {_unparsed("resolved_text", "resolved_date")}) AS unparsed_dates,
+  count(*) FILTER (WHERE {_unparsed("hours_text", "resolution_time_hours")}) AS unparsed_hours
+FROM checked GROUP BY source_file"""
+
+LOAD_TICKETS = f"""WITH {CLEANED_EXPORTS}
+SELECT {_CLEANED_COLUMNS} FROM cleaned
+WHERE created_date >= TIMESTAMP '2024-01-01' AND created_date <= TIMESTAMP '2024-06-30'"""
+
+# ---------------------------------------------------------------- users
+
+
+def _blank_null(c: str) -> str:
+    return f"NULLIF({c}, '')"
+
+
+_EMAIL = f"coalesce({_blank_null('email')}, {_blank_null('preferred_username')})"
+
+PROFILES = f"""profiles AS (
+  SELECT sub AS subject_id,
+    coalesce({_EMAIL}, sub || '@unknown.auth0') AS email,
+    coalesce({_blank_null('name')}, {_blank_null('nickname')}, {_blank_null('given_name')},
+      CASE WHEN {_EMAIL} IS NOT NULL THEN split_part({_EMAIL}, '@', 1) END, 'Unknown User') AS name,
+    coalesce({_blank_null('picture')}, '') AS picture,
+    coalesce(email_verified, false) AS email_verified,
+    login_at
+  FROM login_records WHERE sub IS NOT NULL AND sub <> ''
+)"""
+
+NORMALIZE_PROFILES = f"WITH {PROFILES}\nSELECT * FROM profiles"
+
+LOOKUP_USERS = """SELECT user_id, subject_id, email, name, picture, email_verified, created_at, last_login,
+  role, is_active
+FROM app_users WHERE subject_id IN (SELECT sub FROM login_records WHERE sub <> '')"""
+
+USERS_WITH_ROLE = """SELECT user_id, subject_id, role FROM app_users
+WHERE coalesce(is_active, false) AND role IN ('admin', 'analyst')"""
+
+SYNC_USER_LOGINS = f"""WITH {PROFILES},
+latest AS (
+  SELECT subject_id, email, name, picture, email_verified, login_at AS last_login FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY login_at DESC, email DESC NULLS LAST,
+      name DESC NULLS LAST, picture DESC NULLS LAST, email_verified DESC) AS rn
+    FROM profiles) WHERE rn = 1
+),
+firsts AS (SELECT subject_id, min(login_at) AS first_login FROM profiles GROUP BY subject_id),
+known AS (
+  SELECT u.user_id, u.subject_id,
+    CASE WHEN l.subject_id IS NULL THEN u.email ELSE l.email END AS email,
+    CASE WHEN l.subject_id IS NULL THEN u.name ELSE l.name END AS name,
+    CASE WHEN l.subject_id IS NULL THEN u.picture ELSE l.picture END AS picture,
+    CASE WHEN l.subject_id IS NULL THEN u.email_verified ELSE l.email_verified END AS email_verified,
+    u.created_at,
+    CASE WHEN l.subject_id IS NULL THEN u.last_login ELSE l.last_login END AS last_login,
+    u.role, u.is_active, u.metadata
+  FROM app_users u LEFT JOIN latest l ON u.subject_id = l.subject_id
+),
+new AS (
+  SELECT (SELECT coalesce(max(user_id), 0) FROM app_users)
+      + row_number() OVER (ORDER BY f.first_login, l.subject_id) AS user_id,
+    l.subject_id, l.email, l.name, l.picture, l.email_verified, f.first_login AS created_at, l.last_login,
+    'user' AS role, true AS is_active, CAST(NULL AS VARCHAR) AS metadata
+  FROM latest l JOIN firsts f USING (subject_id)
+  WHERE l.subject_id NOT IN (SELECT subject_id FROM app_users)
+)
+SELECT * FROM known UNION ALL SELECT * FROM new"""
