@@ -78,7 +78,16 @@ def upsert_users(users: DataFrame, profiles: DataFrame) -> DataFrame:
     first login, then subject. Users without logins are unchanged. Applying
     the same batch twice gives the same table.
     """
-    latest = latest_profiles(profiles)
+    rows = merge_profiles(users, latest_profiles(profiles))
+    return assign_new_ids(rows, users).select(*USER_COLUMNS)
+
+
+def merge_profiles(users: DataFrame, latest: DataFrame) -> DataFrame:
+    """Full outer join of stored users with per-subject newest profiles.
+
+    Rows of new subjects have a NULL user_id; ``_known`` tells them apart and
+    ``_first`` carries their first login for numbering.
+    """
     u = users.alias("u")
     p = latest.alias("p")
     merged = u.join(p, F.col("u.subject_id") == F.col("p.subject_id"), "full_outer")
@@ -88,7 +97,7 @@ def upsert_users(users: DataFrame, profiles: DataFrame) -> DataFrame:
     def pick(c: str) -> Column:
         return F.when(has_login, F.col(f"p.{c}")).otherwise(F.col(f"u.{c}"))
 
-    rows = merged.select(
+    return merged.select(
         F.col("u.user_id").alias("user_id"),
         F.coalesce(F.col("u.subject_id"), F.col("p.subject_id")).alias("subject_id"),
         *[pick(c).alias(c) for c in PROFILE_COLUMNS],
@@ -100,7 +109,6 @@ def upsert_users(users: DataFrame, profiles: DataFrame) -> DataFrame:
         F.col("p.first_login").alias("_first"),
         known.alias("_known"),
     )
-    return assign_new_ids(rows, users).select(*USER_COLUMNS)
 
 
 def assign_new_ids(rows: DataFrame, users: DataFrame) -> DataFrame:
