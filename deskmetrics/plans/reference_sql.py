@@ -495,3 +495,57 @@ new AS (
   WHERE l.subject_id NOT IN (SELECT subject_id FROM app_users)
 )
 SELECT * FROM known UNION ALL SELECT * FROM new"""
+
+# ---------------------------------------------------------------- writers and streams
+
+WRITE_TICKETS = "SELECT count(*) AS rows_written, count(*) AS target_rows FROM desk_tickets"
+
+IMPORT_TICKET_EXPORTS = f"""WITH {CLEANED_EXPORTS}
+SELECT count(*) AS rows_written, count(*) AS table_rows, min(created_date) AS date_range_start,
+  max(created_date) AS date_range_end
+FROM cleaned"""
+
+RELOAD_TICKETS_WITH_REJECTS = VALIDATE_TICKETS
+
+TICKET_REPORT_BUNDLE = f"""WITH {CLEANED_EXPORTS}
+SELECT 'cleaned_rows' AS table_name, count(*) AS row_count FROM cleaned
+UNION ALL SELECT 'by_category', count(DISTINCT coalesce(category, chr(0))) FROM cleaned
+UNION ALL SELECT 'by_priority', count(DISTINCT coalesce(priority, chr(0))) FROM cleaned
+UNION ALL SELECT 'by_status', count(DISTINCT coalesce(status, chr(0))) FROM cleaned
+UNION ALL SELECT 'resolution_by_priority', count(DISTINCT coalesce(priority, chr(0))) FROM cleaned
+  WHERE {_RESOLVED} AND resolution_time_hours IS NOT NULL
+UNION ALL SELECT 'trend_daily', count(DISTINCT CAST(created_date AS DATE)) FROM cleaned
+UNION ALL SELECT 'trend_weekly', count(DISTINCT date_trunc('week', created_date)) FROM cleaned
+UNION ALL SELECT 'team_performance', count(DISTINCT coalesce(assigned_team, chr(0))) FROM cleaned
+UNION ALL SELECT 'sla_compliance', count(DISTINCT coalesce(priority, chr(0))) FROM cleaned WHERE {_RESOLVED}
+UNION ALL SELECT 'summary', 1"""
+
+STREAM_DAILY_VOLUME = f"""WITH {CLEANED_EXPORTS}
+SELECT strftime(created_date, '%Y-%m-%d') AS period, count(*) AS ticket_count
+FROM cleaned WHERE created_date IS NOT NULL GROUP BY 1"""
+
+STREAM_SLA_COMPLIANCE = f"WITH {CLEANED_EXPORTS}\n{_sla('priority')}"
+
+STREAM_TICKET_SYNC = f"""WITH {CLEANED_EXPORTS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY
+    {", ".join(f"{c} DESC NULLS LAST" for c in _VERSION_ORDER)}) AS rn
+  FROM cleaned
+  WHERE ticket_id IS NOT NULL AND ticket_id NOT IN (SELECT ticket_id FROM desk_tickets)
+)
+SELECT {_STORED} FROM ranked WHERE rn = 1"""
+
+SQL_QUERY = """SELECT status, priority, count(*) AS tickets, avg(resolution_time_hours) AS avg_hours
+FROM desk_tickets WHERE created_date >= TIMESTAMP '2024-01-01' GROUP BY status, priority"""
+
+TABLE_INFO = """WITH cols AS (
+  SELECT CAST(column_index AS INTEGER) AS position, column_name,
+    CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+      WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+      WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type,
+    is_nullable AS nullable
+  FROM duckdb_columns() WHERE table_name = 'desk_tickets'
+),
+stats AS (SELECT count(*) AS total_rows, min(created_date) AS date_range_start, max(created_date) AS date_range_end
+  FROM desk_tickets)
+SELECT cols.*, stats.* FROM cols, stats"""
