@@ -10,9 +10,10 @@ from deskmetrics.functions.text import strip_ws
 # Accepted timestamp texts, after trimming: Y-M-D, M/D/Y or Y/M/D with a
 # four-digit year and one- or two-digit month and day, optionally followed by
 # one space and H:mm or H:mm:ss.
-_MDY_PREFIX = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
-_YMD_SLASH_PREFIX = r"^(\d{4})/(\d{1,2})/(\d{1,2})"
-_CANONICAL = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{2}(:\d{2})?)?$"
+_TIMESTAMP_FORMS = (
+    r"^(\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{4}/\d{1,2}/\d{1,2})"
+    r"( \d{1,2}:\d{2}(:\d{2})?)?$"
+)
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (at least one digit), optional exponent.
@@ -24,29 +25,23 @@ def parse_timestamp_text(c: Column) -> Column:
 
     The wall-clock value is kept as written (no session time zone is involved),
     dates must exist (2024-02-30 gives NULL), and hours, minutes and seconds
-    must be in range. Forms with 'T', a zone or dots give NULL.
+    must be in range. Forms with 'T', a zone or dots give NULL. One regex
+    validates the form and one pulls out the numbers; the year comes first
+    when the first number has four digits.
     """
     s = strip_ws(c)
-    s = F.regexp_replace(s, _MDY_PREFIX, "$3-$1-$2")
-    s = F.regexp_replace(s, _YMD_SLASH_PREFIX, "$1-$2-$3")
-    parts = F.split(s, "[- :]")
-
-    def part(i: int) -> Column:
-        return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast("int"), F.lit(0))
-
-    hour, minute, second = part(4), part(5), part(6)
-    ok = s.rlike(_CANONICAL) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            F.try_element_at(parts, F.lit(1)).try_cast("int"),
-            F.try_element_at(parts, F.lit(2)).try_cast("int"),
-            F.try_element_at(parts, F.lit(3)).try_cast("int"),
-            hour,
-            minute,
-            second,
-        ),
-    )
+    nums = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
+
+    def num(i: int) -> Column:
+        return F.try_element_at(nums, F.lit(i)).try_cast("int")
+
+    year_first = F.length(F.try_element_at(nums, F.lit(1))) == 4
+    year = F.when(year_first, num(1)).otherwise(num(3))
+    month = F.when(year_first, num(2)).otherwise(num(1))
+    day = F.when(year_first, num(3)).otherwise(num(2))
+    hour, minute, second = (F.coalesce(num(i), F.lit(0)) for i in (4, 5, 6))
+    ok = s.rlike(_TIMESTAMP_FORMS) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def finite_or_null(c: Column) -> Column:

@@ -11,9 +11,12 @@ _WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 _EDGE_WS = rf"^{_WS}+|{_WS}+$"
 
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
-# A label splits into maximal runs of cased letters and runs of anything else.
-_RUNS = rf"([{_CASED}]+|[^{_CASED}]+)"
-_STARTS_CASED = rf"^[{_CASED}]"
+# A word starts after any character that is not a cased letter. ``initcap``
+# starts words only after a space, so a marker and a space are put after every
+# such character, ``initcap`` runs, and the inserted pairs are taken out again.
+# U+FFFF is a noncharacter, never present in interchanged text.
+_MARK = "\uffff "
+_NOT_CASED = rf"([^{_CASED}])"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,18 +31,12 @@ def strip_ws(c: Column | str) -> Column:
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of every run of cased letters, lower-case the rest.
 
-    Unlike ``initcap`` a word starts after any non-letter, so ``o'brien`` gives
-    ``O'Brien`` and ``wi-fi`` gives ``Wi-Fi``. Other characters are unchanged.
+    Unlike plain ``initcap`` a word starts after any non-letter, so ``o'brien``
+    gives ``O'Brien``, ``wi-fi`` gives ``Wi-Fi`` and ``2nd`` gives ``2Nd``.
+    Other characters are unchanged. Built from codegen'd string functions only.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS), 1)
-    fixed = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(_STARTS_CASED),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.array_join(fixed, "")
+    marked = F.regexp_replace(_col(c), _NOT_CASED, "$1" + _MARK)
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
 
 
 def normalize_label(c: Column | str) -> Column:

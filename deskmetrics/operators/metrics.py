@@ -23,7 +23,7 @@ from deskmetrics.functions.calendar import day_label, month_start, week_label, w
 from deskmetrics.functions.numeric import r1, r2, share_pct
 from deskmetrics.functions.sla import THRESHOLD, with_sla_threshold, within_sla
 from deskmetrics.operators.cleaning import BASE_COLUMNS
-from deskmetrics.operators.stats import EXACT, combine_one_row, median_of, most_frequent
+from deskmetrics.operators.stats import EXACT, combine_one_row, mean_of, median_of, most_frequent
 
 HOURS = "resolution_time_hours"
 
@@ -115,7 +115,7 @@ def performance_aggregates(median: str = EXACT) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("total_tickets"),
         F.count_if(is_resolved()).alias("resolved_count"),
-        F.avg(resolved_hours()).alias("_avg"),
+        mean_of(resolved_hours()).alias("_avg"),
         median_of(resolved_hours(), median).alias("_median"),
     ]
 
@@ -196,7 +196,7 @@ def resolution_by_priority(tickets: DataFrame, policy=None, median: str = EXACT)
     rows = with_sla_threshold(tickets.where(is_resolved() & F.col(HOURS).isNotNull()), policy)
     hours = F.col(HOURS)
     agg = rows.groupBy("priority").agg(
-        F.avg(hours).alias("_avg"),
+        mean_of(hours).alias("_avg"),
         median_of(hours, median).alias("_median"),
         F.min(hours).alias("_min"),
         F.max(hours).alias("_max"),
@@ -249,7 +249,7 @@ def summary_stats(tickets: DataFrame, median: str = EXACT) -> DataFrame:
         F.count_if(status == F.lit(STATUS_OPEN)).alias("_open"),
         F.count_if(status == F.lit(STATUS_IN_PROGRESS)).alias("_in_progress"),
         F.count(hours).alias("_n_hours"),
-        F.avg(hours).alias("_avg"),
+        mean_of(hours).alias("_avg"),
         median_of(hours, median).alias("_median"),
         F.min("created_date").alias("_first"),
         F.max("created_date").alias("_last"),

@@ -130,9 +130,12 @@ def _too_long(df: DataFrame) -> Column:
 def with_row_id(df: DataFrame) -> DataFrame:
     """Tag rows with an id that breaks ties between otherwise equal rows.
 
-    Apply it right after the scan (and narrow steps such as cleaning): file
-    splits are fixed, so a re-run task gives every row the same id again.
+    Apply it right after the scan, before any shuffle: file splits are fixed,
+    so a re-run task gives every row the same id again. Rows that already
+    carry an id keep it.
     """
+    if ROW_ID in df.columns:
+        return df
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 

@@ -20,7 +20,7 @@ from deskmetrics.operators.metrics import (
     resolved_hours,
     sla_compliance,
 )
-from deskmetrics.operators.stats import EXACT, median_of
+from deskmetrics.operators.stats import EXACT, mean_of, median_of
 
 TECH = "assigned_technician"
 
@@ -168,7 +168,7 @@ def technician_detail(tickets: DataFrame, policy=None, name: str | None = None,
         F.count_if(is_resolved()).alias("resolved"),
         F.count_if(F.col("status") == F.lit(STATUS_IN_PROGRESS)).alias("in_progress"),
         F.count_if(F.col("status") == F.lit(STATUS_OPEN)).alias("open"),
-        F.avg(hours).alias("_avg"),
+        mean_of(hours).alias("_avg"),
         median_of(hours, median).alias("_median"),
         F.min(hours).alias("_min"),
         F.max(hours).alias("_max"),

@@ -13,16 +13,23 @@ from pyspark.sql import functions as F
 
 from deskmetrics.operators import cleaning, quality
 from deskmetrics.sources.files import load_tickets as load_tickets_from
-from deskmetrics.sources.tables import read_header_map, read_table, table_path
+from deskmetrics.sources.tables import read_header_map, read_table, spread_across_cores, table_path
 
 
 def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ticket_exports")
 
 
-def cleaned_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export rows cleaned into canonical ticket rows, one per input row."""
-    return cleaning.clean_tickets(raw_exports(spark, tables_dir), read_header_map(spark, tables_dir))
+def cleaned_exports(spark: SparkSession, tables_dir: str, row_ids: bool = False) -> DataFrame:
+    """Export rows cleaned into canonical ticket rows, one per input row.
+
+    With ``row_ids`` each row is tagged at the scan, before the rows are
+    spread over the cores, so the tie-breaking ids do not depend on a shuffle.
+    """
+    raw = raw_exports(spark, tables_dir)
+    if row_ids:
+        raw = quality.with_row_id(raw)
+    return cleaning.clean_tickets(spread_across_cores(raw), read_header_map(spark, tables_dir))
 
 
 def map_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,12 +81,13 @@ def mapping_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned export rows that break the ticket table's constraints, with reasons."""
-    return quality.validate_tickets(quality.with_row_id(cleaned_exports(spark, tables_dir)))
+    return quality.validate_tickets(cleaned_exports(spark, tables_dir, row_ids=True))
 
 
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed export file: rows, rejects, reasons, unparseable dates and hours."""
-    return quality.export_quality_report(raw_exports(spark, tables_dir), read_header_map(spark, tables_dir))
+    raw = spread_across_cores(quality.with_row_id(raw_exports(spark, tables_dir)))
+    return quality.export_quality_report(raw, read_header_map(spark, tables_dir))
 
 
 def load_tickets(

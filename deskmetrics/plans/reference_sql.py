@@ -87,7 +87,7 @@ def _performance(keys: str, source: str = "cleaned") -> str:
     resolved = f"count(*) FILTER (WHERE {_RESOLVED})"
     return f"""SELECT {keys}, count(*) AS total_tickets, {resolved} AS resolved_count,
   CASE WHEN {resolved} > 0 THEN {_pct(resolved, "count(*)")} END AS resolution_rate_pct,
-  {_r2(f"avg(resolution_time_hours) FILTER (WHERE {_RESOLVED})")} AS avg_resolution_hours,
+  {_r2(f"avg(CAST(resolution_time_hours AS DECIMAL(18,6))) FILTER (WHERE {_RESOLVED})")} AS avg_resolution_hours,
   {_r2(f"median(resolution_time_hours) FILTER (WHERE {_RESOLVED})")} AS median_resolution_hours
 FROM {source} GROUP BY {keys}"""
 
@@ -109,7 +109,7 @@ def _summary(source: str) -> str:
     count(*) FILTER (WHERE status = 'Open') AS open_n,
     count(*) FILTER (WHERE status = 'In Progress') AS in_progress_n,
     count(resolution_time_hours) FILTER (WHERE {_RESOLVED}) AS n_hours,
-    avg(resolution_time_hours) FILTER (WHERE {_RESOLVED}) AS avg_h,
+    avg(CAST(resolution_time_hours AS DECIMAL(18,6))) FILTER (WHERE {_RESOLVED}) AS avg_h,
     median(resolution_time_hours) FILTER (WHERE {_RESOLVED}) AS median_h,
     min(created_date) AS first_d, max(created_date) AS last_d
   FROM {source}
@@ -182,7 +182,7 @@ SELECT *, 85.0 AS target_pct, sla_compliance_pct >= 85.0 AS meets_target FROM s"
 
 RESOLUTION_BY_PRIORITY = f"""WITH {CLEANED_DESK}
 SELECT priority,
-  {_r2("avg(resolution_time_hours)")} AS avg_hours,
+  {_r2("avg(CAST(resolution_time_hours AS DECIMAL(18,6)))")} AS avg_hours,
   {_r2("median(resolution_time_hours)")} AS median_hours,
   {_r2("min(resolution_time_hours)")} AS min_hours,
   {_r2("max(resolution_time_hours)")} AS max_hours,

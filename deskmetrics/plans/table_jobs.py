@@ -59,8 +59,9 @@ def reload_with_rejects(spark: SparkSession, cleaned: DataFrame, target: str, re
     """Overwrite the ticket table with rows that pass validation; write the others with reasons.
 
     The checked rows are cached (memory, spilling to disk) so that both outputs
-    come from one validation pass; the tie-breaking row ids come from the scan,
-    so a recomputed partition reproduces them. Returns the reject table.
+    come from one validation pass. Tag ``cleaned`` with ``quality.with_row_id``
+    at its scan when it is spread by a shuffle, so that a recomputed partition
+    reproduces the tie-breaking ids. Returns the reject table.
     """
     checked = quality.with_reasons(quality.with_row_id(cleaned)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -79,7 +80,7 @@ def reload_tickets_with_rejects(
     """Replace the ticket table with the valid export rows; return the rejected rows."""
     return reload_with_rejects(
         spark,
-        cleaned_exports(spark, tables_dir),
+        cleaned_exports(spark, tables_dir, row_ids=True),
         target or fresh_path(spark, "tickets"),
         rejects or fresh_path(spark, "ticket_rejects"),
     )

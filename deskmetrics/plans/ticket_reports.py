@@ -3,7 +3,7 @@
 Each job takes a session and the folder holding the tables, reads
 ``desk_tickets`` (and ``sla_policy`` where SLA hours matter), cleans it and
 returns the lazy result. Cleaning stored tickets means normalizing the labels
-and recomputing the calendar columns; it is a projection fused into the scan.
+and recomputing the calendar columns: a projection with no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmetrics.operators import cleaning, filters, metrics, quality, technicians
 from deskmetrics.operators.stats import APPROX, EXACT
-from deskmetrics.sources.tables import read_table
+from deskmetrics.sources.tables import read_table, spread_across_cores
 
 # Dashboard defaults used when a job is run without a date range: the first
 # half of 2024.
@@ -29,8 +29,8 @@ def stored_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored ticket table, cleaned."""
-    return cleaning.clean_tickets(stored_tickets(spark, tables_dir))
+    """The stored ticket table, cleaned (spread over all cores first when it has few splits)."""
+    return cleaning.clean_tickets(spread_across_cores(stored_tickets(spark, tables_dir)))
 
 
 def sla_policy(spark: SparkSession, tables_dir: str) -> DataFrame:

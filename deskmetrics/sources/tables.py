@@ -39,3 +39,17 @@ def read_header_map(spark: SparkSession, tables_dir: str) -> dict[str, str]:
 
 def default_header_map() -> dict[str, str]:
     return dict(VENDOR_HEADER_MAP)
+
+
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer splits than the cluster has cores.
+
+    A small file, or one stored as a single row group, is read by one task;
+    the string cleaning that follows is CPU-bound, so it is spread over all
+    cores first. Inputs with at least one split per core (any large table) are
+    returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
