@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from deskmetrics.config import DEFAULT_PRIORITY, LABEL_COLUMNS, VENDOR_HEADER_MAP
 from deskmetrics.functions.calendar import iso_week, month_label, weekday_name
-from deskmetrics.functions.parsing import finite_or_null, parse_decimal_text, parse_timestamp_text
+from deskmetrics.functions.parsing import decimal_from_stripped, finite_or_null, timestamp_from_parts, timestamp_numbers
 from deskmetrics.functions.sla import THRESHOLD, with_sla_threshold, within_sla
-from deskmetrics.functions.text import normalize_label
+from deskmetrics.functions.text import normalize_label, strip_ws
 
 # Columns of the stored ticket table, in table order.
 STORED_COLUMNS = (
@@ -82,13 +82,21 @@ def add_required_columns(df: DataFrame) -> DataFrame:
 
 
 def parse_dates(df: DataFrame, columns: tuple[str, ...] = DATE_COLUMNS) -> DataFrame:
-    """Parse text date columns into ``timestamp_ntz``; typed columns are left alone."""
-    changes = {
-        c: parse_timestamp_text(F.col(c))
-        for c in columns
-        if isinstance(_type_of(df, c), T.StringType)
-    }
-    return df.withColumns(changes) if changes else df
+    """Parse text date columns into ``timestamp_ntz``; typed columns are left alone.
+
+    The stripped text and its digit groups are staged as columns of their own
+    so that each is computed once per row; the optimizer keeps such costly,
+    repeatedly used columns in separate projections instead of inlining them.
+    """
+    targets = [c for c in columns if isinstance(_type_of(df, c), T.StringType)]
+    if not targets:
+        return df
+    staged = df.withColumns({f"__{c}_stripped": strip_ws(F.col(c)) for c in targets})
+    staged = staged.withColumns({f"__{c}_digits": timestamp_numbers(F.col(f"__{c}_stripped")) for c in targets})
+    parsed = staged.withColumns(
+        {c: timestamp_from_parts(F.col(f"__{c}_stripped"), F.col(f"__{c}_digits")) for c in targets}
+    )
+    return parsed.drop(*[f"__{c}_{part}" for c in targets for part in ("stripped", "digits")])
 
 
 def normalize_labels(df: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:
@@ -102,13 +110,10 @@ def coerce_hours(df: DataFrame, column: str = "resolution_time_hours") -> DataFr
     dtype = _type_of(df, column)
     if dtype is None:
         return df
-    if isinstance(dtype, T.StringType):
-        value = parse_decimal_text(F.col(column))
-    elif isinstance(dtype, T.NumericType):
-        value = finite_or_null(F.col(column).cast("double"))
-    else:
-        value = parse_decimal_text(F.col(column).cast("string"))
-    return df.withColumn(column, value)
+    if isinstance(dtype, T.NumericType):
+        return df.withColumn(column, finite_or_null(F.col(column).cast("double")))
+    staged = df.withColumn("__hours_stripped", strip_ws(F.col(column).cast("string")))
+    return staged.withColumn(column, decimal_from_stripped(F.col("__hours_stripped"))).drop("__hours_stripped")
 
 
 def default_priority(df: DataFrame, priority: str = DEFAULT_PRIORITY) -> DataFrame:

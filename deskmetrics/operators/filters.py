@@ -21,6 +21,26 @@ def _as_date(d: dt.date | str | None) -> dt.date | None:
     return dt.date.fromisoformat(d)
 
 
+def source_bounds(
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
+    status: str | None = None,
+):
+    """The predicate of ``filter_source``, or None when no parameter is given."""
+    cond = None
+    start, end = _as_date(start_date), _as_date(end_date)
+    tests = []
+    if start is not None:
+        tests.append(F.col("created_date") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+    if end is not None:
+        tests.append(F.col("created_date") <= F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+    if status is not None:
+        tests.append(F.col("status") == F.lit(status))
+    for t in tests:
+        cond = t if cond is None else cond & t
+    return cond
+
+
 def filter_source(
     df: DataFrame,
     start_date: dt.date | str | None = None,
@@ -33,15 +53,8 @@ def filter_source(
     left out. The predicates compare the column with literals, so a Parquet or
     JDBC scan receives them as pushed filters.
     """
-    cond = F.lit(True)
-    start, end = _as_date(start_date), _as_date(end_date)
-    if start is not None:
-        cond = cond & (F.col("created_date") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
-    if end is not None:
-        cond = cond & (F.col("created_date") <= F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
-    if status is not None:
-        cond = cond & (F.col("status") == F.lit(status))
-    return df.where(cond) if (start, end, status) != (None, None, None) else df
+    cond = source_bounds(start_date, end_date, status)
+    return df if cond is None else df.where(cond)
 
 
 def filter_date_range(df: DataFrame, start_date: dt.date | str, end_date: dt.date | str) -> DataFrame:
@@ -89,3 +102,15 @@ def newest_first(df: DataFrame) -> DataFrame:
     return with_global_position(df, order, "position").select(
         "position", *[c for c in STORED_COLUMNS if c in df.columns], *[c for c in df.columns if c not in STORED_COLUMNS]
     )
+
+
+def where_computed(df: DataFrame, condition) -> DataFrame:
+    """Filter on columns that costly expressions compute, keeping the test above them.
+
+    Pushing a filter through a projection copies the projected expression into
+    the filter, where a parse of text is evaluated again (and, below a
+    repartition, on fewer tasks). The filter here also reads a partition-id
+    column, which is nondeterministic, so the optimizer leaves it where it is.
+    """
+    marked = df.withColumn("_partition", F.spark_partition_id())
+    return marked.where(condition & (F.col("_partition") >= 0)).drop("_partition")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import CSV_NA_TOKENS
 from deskmetrics.operators.cleaning import clean_tickets
+from deskmetrics.sources.tables import spread_across_cores
 
 
 def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -81,7 +82,7 @@ def load_tickets(
     test. For the database the bounds are pushed into the source query.
     """
     from deskmetrics.operators.cleaning import map_fields
-    from deskmetrics.operators.filters import filter_source
+    from deskmetrics.operators.filters import filter_source, source_bounds, where_computed
 
     if source == "database":
         from deskmetrics.sources.jdbc import scan_jdbc
@@ -90,8 +91,9 @@ def load_tickets(
         return clean_tickets(raw, header_map)
     if source != "file":
         raise ValueError(f"source must be 'file' or 'database', not {source!r}")
-    raw = map_fields(read_tickets_file(spark, path or ""), header_map)
+    raw = map_fields(spread_across_cores(read_tickets_file(spark, path or "")), header_map)
     if status is not None:
         raw = filter_source(raw, status=status)
     cleaned = clean_tickets(raw, {})
-    return filter_source(cleaned, start_date, end_date)
+    bounds = source_bounds(start_date, end_date)
+    return cleaned if bounds is None else where_computed(cleaned, bounds)
