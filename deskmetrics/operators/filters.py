@@ -97,7 +97,7 @@ def newest_first(df: DataFrame) -> DataFrame:
     per-partition offsets, not from gathering the rows in one task.
     """
     order = [F.col("created_date").desc_nulls_last(), F.col("ticket_id").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in df.columns if c not in ("created_date", "ticket_id")
+        F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c not in ("created_date", "ticket_id")
     ]
     return with_global_position(df, order, "position").select(
         "position", *[c for c in STORED_COLUMNS if c in df.columns], *[c for c in df.columns if c not in STORED_COLUMNS]

@@ -30,13 +30,18 @@ REASONS = (
 ROW_ID = "_row_id"
 
 
+def _ref(name: str) -> Column:
+    """A column reference that takes ``name`` literally (dots, spaces and all)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _unpack(one_row: DataFrame, entries: list[Column], alias: str = "e") -> DataFrame:
     return one_row.select(F.explode(F.array(*entries)).alias(alias)).select(f"{alias}.*")
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Columns with at least one NULL and their NULL counts, from one aggregate pass."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(df.columns)])
+    counts = df.agg(*[F.count_if(_ref(c).isNull()).alias(f"_{i}") for i, c in enumerate(df.columns)])
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("null_count")) for i, c in enumerate(df.columns)
     ]
@@ -80,7 +85,7 @@ def import_preview(raw: DataFrame, leading: tuple[str, ...] = ("loaded_at", "sou
     """
     lead = [c for c in leading if c in raw.columns]
     order_cols = lead + [c for c in raw.columns if c not in lead]
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    order = [_ref(c).asc_nulls_last() for c in order_cols]
     first = raw.orderBy(*order).limit(int(n)).withColumn("_total", F.lit(None).cast("long"))
     total = raw.agg(F.count(F.lit(1)).alias("_total"))
     stacked = first.unionByName(total, allowMissingColumns=True).withColumn("_is_total", F.col("_total").isNotNull())
@@ -98,7 +103,7 @@ def mapping_preview(raw: DataFrame, header_map: Mapping[str, str] | None = None)
     mapping = VENDOR_HEADER_MAP if header_map is None else header_map
     mapped_names(raw.columns, mapping)
     renamed = [c for c in raw.columns if c in mapping]
-    counts = raw.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(renamed)])
+    counts = raw.agg(*[F.count_if(_ref(c).isNull()).alias(f"_{i}") for i, c in enumerate(renamed)])
     entries = [
         F.struct(
             F.lit(c).alias("source_column"),
@@ -207,7 +212,7 @@ def clean_with_texts(raw: DataFrame, header_map: Mapping[str, str] | None = None
         "_resolved_text": inverse.get("resolved_date"),
         "_hours_text": inverse.get("resolution_time_hours"),
     }
-    kept = {k: F.col(v).cast("string") if v in raw.columns else F.lit(None).cast("string") for k, v in texts.items()}
+    kept = {k: _ref(v).cast("string") if v in raw.columns else F.lit(None).cast("string") for k, v in texts.items()}
     return clean_tickets(raw.withColumns(kept), mapping)
 
 

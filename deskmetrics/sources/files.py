@@ -21,7 +21,9 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     becomes NULL. Surrounding white space is kept and numeric-looking ids stay
     text. ``multiline`` parsing makes each file one split; turn it off for
     large exports known to have no line breaks inside fields so that files are
-    split across tasks.
+    split across tasks. In files whose records end in CR LF, the parser reads
+    a CR LF inside a quoted field as LF; files with LF record ends (as Spark
+    writes them) keep it.
     """
     raw = (
         spark.read.option("header", True)
