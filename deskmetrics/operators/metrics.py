@@ -23,7 +23,15 @@ from deskmetrics.functions.calendar import day_label, month_start, week_label, w
 from deskmetrics.functions.numeric import r1, r2, share_pct
 from deskmetrics.functions.sla import THRESHOLD, with_sla_threshold, within_sla
 from deskmetrics.operators.cleaning import BASE_COLUMNS
-from deskmetrics.operators.stats import EXACT, combine_one_row, mean_of, median_of, most_frequent
+from deskmetrics.operators.stats import (
+    DISTRIBUTED,
+    EXACT,
+    attach_medians,
+    combine_one_row,
+    mean_of,
+    median_of,
+    most_frequent,
+)
 
 HOURS = "resolution_time_hours"
 
@@ -136,6 +144,8 @@ def performance_columns() -> list[Column]:
 def group_performance(tickets: DataFrame, keys: list[str], median: str = EXACT) -> DataFrame:
     """Tickets, resolved tickets, rate, and mean and median resolved hours per group."""
     agg = tickets.groupBy(*keys).agg(*performance_aggregates(median))
+    if median == DISTRIBUTED:
+        agg = attach_medians(agg, tickets, keys, resolved_hours(), "_median")
     return agg.select(*keys, *performance_columns())
 
 
@@ -204,6 +214,8 @@ def resolution_by_priority(tickets: DataFrame, policy=None, median: str = EXACT)
         F.max(THRESHOLD).alias("sla_threshold"),
         F.count_if(within_sla(hours, F.col(THRESHOLD))).alias("_within"),
     )
+    if median == DISTRIBUTED:
+        agg = attach_medians(agg, rows, ["priority"], hours, "_median")
     return agg.select(
         "priority",
         r2(F.col("_avg")).alias("avg_hours"),
@@ -254,6 +266,8 @@ def summary_stats(tickets: DataFrame, median: str = EXACT) -> DataFrame:
         F.min("created_date").alias("_first"),
         F.max("created_date").alias("_last"),
     )
+    if median == DISTRIBUTED:
+        main = attach_medians(main, tickets, [], hours, "_median")
     modes = most_frequent(tickets, {"category": "_top_category", "created_weekday": "_busiest_day"})
     row = combine_one_row(main, modes)
 

@@ -20,7 +20,7 @@ from deskmetrics.operators.metrics import (
     resolved_hours,
     sla_compliance,
 )
-from deskmetrics.operators.stats import EXACT, mean_of, median_of
+from deskmetrics.operators.stats import DISTRIBUTED, EXACT, attach_medians, mean_of, median_of
 
 TECH = "assigned_technician"
 
@@ -67,6 +67,8 @@ def technician_performance(tickets: DataFrame, median: str = EXACT) -> DataFrame
     if TECH not in tickets.columns:
         return _empty(tickets, PERFORMANCE_SCHEMA)
     agg = tickets.groupBy(TECH).agg(current_team().alias("assigned_team"), *performance_aggregates(median))
+    if median == DISTRIBUTED:
+        agg = attach_medians(agg, tickets, [TECH], resolved_hours(), "_median")
     return agg.select(TECH, "assigned_team", *performance_columns())
 
 
@@ -174,6 +176,8 @@ def technician_detail(tickets: DataFrame, policy=None, name: str | None = None,
         F.max(hours).alias("_max"),
         current_team().alias("team"),
     )
+    if median == DISTRIBUTED:
+        base = attach_medians(base, rows, [TECH], hours, "_median")
 
     mix = technician_mix(rows).where(F.col("value").isNotNull())
 

@@ -436,3 +436,30 @@ def test_jdbc_options_push_bounds_and_split_reads():
         "2024-01-01 00:00:00", "2024-07-01 00:00:00", "4",
     )
     assert "partitionColumn" not in jdbc_read_options({"url": "jdbc:x", "dbtable": "t"})
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_distributed_median_equals_exact_median(spark, request, folder):
+    from deskmetrics.operators.stats import DISTRIBUTED
+    from deskmetrics.plans import ticket_reports
+
+    t = ticket_reports.cleaned_tickets(spark, request.getfixturevalue(folder))
+    for f in (metrics.team_performance, technicians.technician_performance, metrics.summary_stats,
+              metrics.monthly_team_performance):
+        exact = sorted(map(tuple, f(t).collect()), key=repr)
+        spread = sorted(map(tuple, f(t, median=DISTRIBUTED).collect()), key=repr)
+        assert spread == exact, f.__name__
+    exact = sorted(map(tuple, metrics.resolution_by_priority(t).collect()), key=repr)
+    spread = sorted(map(tuple, metrics.resolution_by_priority(t, median=DISTRIBUTED).collect()), key=repr)
+    assert spread == exact
+
+
+def test_distributed_median_of_hot_group_and_ties(spark):
+    from deskmetrics.operators.stats import distributed_medians
+
+    rows = [("hot", float(i % 97)) for i in range(20_000)] + [("one", 5.0), ("two", 1.0), ("two", 2.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(9)
+    got = {r.k: r.m for r in distributed_medians(df, ["k"], F.col("v"), "m").collect()}
+    import statistics
+
+    assert got == {"hot": statistics.median([float(i % 97) for i in range(20_000)]), "one": 5.0, "two": 1.5, None: 3.0}
