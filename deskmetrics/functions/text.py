@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any white space: ASCII and Unicode spaces, tabs, line and paragraph breaks,
-# no-break spaces, the information separators and NEL.
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+# Every white-space character: tab, line feed, vertical tab, form feed,
+# carriage return, the four information separators, space, next line,
+# no-break space, ogham space mark, the spaces from en quad to hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# Labels made only of these characters need no more than ``initcap``.
+_ASCII_WORDS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
 
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 # A word starts after any character that is not a cased letter. ``initcap``
@@ -25,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:
@@ -33,10 +41,13 @@ def title_case(c: Column | str) -> Column:
 
     Unlike plain ``initcap`` a word starts after any non-letter, so ``o'brien``
     gives ``O'Brien``, ``wi-fi`` gives ``Wi-Fi`` and ``2nd`` gives ``2Nd``.
-    Other characters are unchanged. Built from codegen'd string functions only.
+    Other characters are unchanged. Built from codegen'd string functions only;
+    labels of ASCII letters and spaces, the common case, skip the regex.
     """
-    marked = F.regexp_replace(_col(c), _NOT_CASED, "$1" + _MARK)
-    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
+    col = _col(c)
+    marked = F.regexp_replace(col, _NOT_CASED, "$1" + _MARK)
+    general = F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
+    return F.when(F.translate(col, _ASCII_WORDS, "") == F.lit(""), F.initcap(col)).otherwise(general)
 
 
 def normalize_label(c: Column | str) -> Column:

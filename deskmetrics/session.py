@@ -19,9 +19,15 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "deskmetrics") -> SparkSession:
-    """A local session with the recommended settings, for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "deskmetrics", memory: str = "8g"
+) -> SparkSession:
+    """A local session with the recommended settings, for development and tests.
+
+    In local mode every task runs inside the one JVM, so ``memory`` sizes the
+    heap that all of them share; it only applies when no JVM is running yet.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskmetrics.config import VENDOR_HEADER_MAP
 
@@ -41,15 +42,41 @@ def default_header_map() -> dict[str, str]:
     return dict(VENDOR_HEADER_MAP)
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Round-robin an input that has fewer splits than the cluster has cores.
+# Inputs of up to this many bytes per core are spread before CPU-bound
+# cleaning; larger inputs have enough row groups to keep every core busy.
+SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files behind ``df`` (None when they cannot be listed)."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
-    A small file, or one stored as a single row group, is read by one task;
-    the string cleaning that follows is CPU-bound, so it is spread over all
-    cores first. Inputs with at least one split per core (any large table) are
-    returned unchanged, with no shuffle added.
+
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over all cores before CPU-bound cleaning.
+
+    A small file, or one stored as a single row group, is read by one task
+    whatever the number of byte-range splits, and the string cleaning that
+    follows would then run on one core. An input with at least one file per
+    core, or more than ``SPREAD_BYTES_PER_CORE`` per core, is returned
+    unchanged, so large tables get no extra shuffle. Rows are placed by a hash
+    of all their columns: unlike round-robin, that needs no sort to be
+    repeatable when a task is retried.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) >= cores:
+        return df
+    size = input_bytes(df)
+    if size is None or size > cores * SPREAD_BYTES_PER_CORE:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
