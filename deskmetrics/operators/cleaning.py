@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from deskmetrics.config import DEFAULT_PRIORITY, LABEL_COLUMNS, VENDOR_HEADER_MAP
 from deskmetrics.functions.calendar import iso_week, month_label, weekday_name
-from deskmetrics.functions.parsing import decimal_from_stripped, finite_or_null, timestamp_from_parts, timestamp_numbers
+from deskmetrics.functions import sql_text as sql
+from deskmetrics.functions.parsing import finite_or_null
 from deskmetrics.functions.sla import THRESHOLD, with_sla_threshold, within_sla
-from deskmetrics.functions.text import normalize_label, strip_ws
 
 # Columns of the stored ticket table, in table order.
 STORED_COLUMNS = (
@@ -91,17 +91,24 @@ def parse_dates(df: DataFrame, columns: tuple[str, ...] = DATE_COLUMNS) -> DataF
     targets = [c for c in columns if isinstance(_type_of(df, c), T.StringType)]
     if not targets:
         return df
-    staged = df.withColumns({f"__{c}_stripped": strip_ws(F.col(c)) for c in targets})
-    staged = staged.withColumns({f"__{c}_digits": timestamp_numbers(F.col(f"__{c}_stripped")) for c in targets})
+
+    def stripped(c: str) -> str:
+        return f"__{c}_stripped"
+
+    def digits(c: str) -> str:
+        return f"__{c}_digits"
+
+    staged = df.withColumns({stripped(c): F.expr(sql.strip_sql(sql.ident(c))) for c in targets})
+    staged = staged.withColumns({digits(c): F.expr(sql.digits_sql(sql.ident(stripped(c)))) for c in targets})
     parsed = staged.withColumns(
-        {c: timestamp_from_parts(F.col(f"__{c}_stripped"), F.col(f"__{c}_digits")) for c in targets}
+        {c: F.expr(sql.timestamp_sql(sql.ident(stripped(c)), sql.ident(digits(c)))) for c in targets}
     )
-    return parsed.drop(*[f"__{c}_{part}" for c in targets for part in ("stripped", "digits")])
+    return parsed.drop(*[f(c) for c in targets for f in (stripped, digits)])
 
 
 def normalize_labels(df: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> DataFrame:
     """Trim and title-case the label columns present in ``df``."""
-    changes = {c: normalize_label(F.col(c)) for c in columns if isinstance(_type_of(df, c), T.StringType)}
+    changes = {c: F.expr(sql.label_sql(c)) for c in columns if isinstance(_type_of(df, c), T.StringType)}
     return df.withColumns(changes) if changes else df
 
 
@@ -112,8 +119,8 @@ def coerce_hours(df: DataFrame, column: str = "resolution_time_hours") -> DataFr
         return df
     if isinstance(dtype, T.NumericType):
         return df.withColumn(column, finite_or_null(F.col(column).cast("double")))
-    staged = df.withColumn("__hours_stripped", strip_ws(F.col(column).cast("string")))
-    return staged.withColumn(column, decimal_from_stripped(F.col("__hours_stripped"))).drop("__hours_stripped")
+    staged = df.withColumn("__hours_stripped", F.expr(sql.strip_sql(f"CAST({sql.ident(column)} AS STRING)")))
+    return staged.withColumn(column, F.expr(sql.decimal_sql("__hours_stripped"))).drop("__hours_stripped")
 
 
 def default_priority(df: DataFrame, priority: str = DEFAULT_PRIORITY) -> DataFrame:

@@ -70,8 +70,9 @@ def spread_across_cores(df: DataFrame) -> DataFrame:
     follows would then run on one core. An input with at least one file per
     core, or more than ``SPREAD_BYTES_PER_CORE`` per core, is returned
     unchanged, so large tables get no extra shuffle. Rows are placed by a hash
-    of all their columns: unlike round-robin, that needs no sort to be
-    repeatable when a task is retried.
+    of their position in the scan: unlike round-robin, that needs no sort to
+    be repeatable when a task is retried, and unlike a hash of the row it
+    makes no query read columns it does not use.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if len(df.inputFiles()) >= cores:
@@ -79,4 +80,5 @@ def spread_across_cores(df: DataFrame) -> DataFrame:
     size = input_bytes(df)
     if size is None or size > cores * SPREAD_BYTES_PER_CORE:
         return df
-    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    tagged = df.withColumn("_spread", F.monotonically_increasing_id())
+    return tagged.repartition(cores, "_spread").drop("_spread")
