@@ -45,11 +45,17 @@ def default_header_map() -> dict[str, str]:
 # Inputs of up to this many bytes per core are spread before CPU-bound
 # cleaning; larger inputs have enough row groups to keep every core busy.
 SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
+# Below this size one task cleans the input faster than a shuffle stage can
+# hand it to several.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
 def input_bytes(df: DataFrame) -> int | None:
     """Total size of the files behind ``df`` (None when they cannot be listed)."""
-    files = df.inputFiles()
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return None
     if not files:
         return None
     spark = df.sparkSession
@@ -69,16 +75,17 @@ def spread_across_cores(df: DataFrame) -> DataFrame:
     whatever the number of byte-range splits, and the string cleaning that
     follows would then run on one core. An input with at least one file per
     core, or more than ``SPREAD_BYTES_PER_CORE`` per core, is returned
-    unchanged, so large tables get no extra shuffle. Rows are placed by a hash
+    unchanged, so large tables get no extra shuffle; so is an input under
+    ``SPREAD_MIN_BYTES``, which one task handles faster than a shuffle. Rows are placed by a hash
     of their position in the scan: unlike round-robin, that needs no sort to
     be repeatable when a task is retried, and unlike a hash of the row it
     makes no query read columns it does not use.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
     size = input_bytes(df)
-    if size is None or size > cores * SPREAD_BYTES_PER_CORE:
+    if size is not None and len(df.inputFiles()) >= cores:
+        return df
+    if size is None or size < SPREAD_MIN_BYTES or size > cores * SPREAD_BYTES_PER_CORE:
         return df
     tagged = df.withColumn("_spread", F.monotonically_increasing_id())
     return tagged.repartition(cores, "_spread").drop("_spread")
