@@ -13,6 +13,11 @@ from deskmetrics.operators.cleaning import STORED_COLUMNS
 from deskmetrics.operators.ordering import with_global_position
 
 
+def wall_clock(moment: dt.datetime):
+    """A ``timestamp_ntz`` literal of ``moment``'s wall-clock time, untouched by any time zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _as_date(d: dt.date | str | None) -> dt.date | None:
     if d is None or isinstance(d, dt.date) and not isinstance(d, dt.datetime):
         return d
@@ -31,9 +36,9 @@ def source_bounds(
     start, end = _as_date(start_date), _as_date(end_date)
     tests = []
     if start is not None:
-        tests.append(F.col("created_date") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        tests.append(F.col("created_date") >= wall_clock(dt.datetime.combine(start, dt.time())))
     if end is not None:
-        tests.append(F.col("created_date") <= F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+        tests.append(F.col("created_date") <= wall_clock(dt.datetime.combine(end, dt.time())))
     if status is not None:
         tests.append(F.col("status") == F.lit(status))
     for t in tests:
@@ -67,7 +72,7 @@ def filter_date_range(df: DataFrame, start_date: dt.date | str, end_date: dt.dat
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     ts = F.col("created_date")
-    return df.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+    return df.where((ts >= wall_clock(lo)) & (ts < wall_clock(hi)))
 
 
 def filter_dimensions(df: DataFrame, allowed: Mapping[str, Iterable[str] | None] | None = None, **lists) -> DataFrame:

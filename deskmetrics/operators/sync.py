@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.cleaning import STORED_COLUMNS
+from deskmetrics.operators.filters import wall_clock
 from deskmetrics.operators.quality import VERSION_ORDER
 
 
@@ -38,7 +39,7 @@ def recent_missing_tickets(
     """
     since = as_of - dt.timedelta(days=days)
     candidates = cleaned_exports.where(
-        F.col("ticket_id").isNotNull() & (F.col("created_date") >= F.lit(since).cast("timestamp_ntz"))
+        F.col("ticket_id").isNotNull() & (F.col("created_date") >= wall_clock(since))
     )
     newest = latest_versions(candidates)
     return newest.join(stored.select("ticket_id"), "ticket_id", "left_anti").select(*STORED_COLUMNS)
