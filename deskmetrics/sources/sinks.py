@@ -88,3 +88,46 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .schema(schema)
         .csv(path)
     )
+
+
+# Schemas of the stored tables, for creating them empty.
+TICKET_TABLE_SCHEMA = (
+    "ticket_id string, created_date timestamp_ntz, resolved_date timestamp_ntz, category string, "
+    "priority string, assigned_team string, assigned_technician string, status string, "
+    "resolution_time_hours double, created_week int, created_month string, created_weekday string"
+)
+USER_TABLE_SCHEMA = (
+    "user_id bigint, subject_id string, email string, name string, picture string, email_verified boolean, "
+    "created_at timestamp_ntz, last_login timestamp_ntz, role string, is_active boolean, metadata string"
+)
+
+
+def create_table(spark: SparkSession, target: str, schema: str, fmt: str = "parquet") -> bool:
+    """Create an empty typed table at ``target`` unless one exists; True when it was created.
+
+    Spark tables enforce no keys or NOT NULL constraints; ``validate_tickets``
+    checks those on the rows instead.
+    """
+    try:
+        read_table_target(spark, target, fmt).schema
+        return False
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "TABLE_OR_VIEW_NOT_FOUND" not in str(err):
+            raise
+    empty = spark.createDataFrame([], schema)
+    writer = empty.write.mode("ignore").format(fmt)
+    if is_path(target):
+        writer.save(target)
+    else:
+        writer.saveAsTable(target)
+    return True
+
+
+def create_ticket_table(spark: SparkSession, target: str) -> bool:
+    """Create the empty stored ticket table unless it exists."""
+    return create_table(spark, target, TICKET_TABLE_SCHEMA)
+
+
+def create_user_table(spark: SparkSession, target: str) -> bool:
+    """Create the empty user table unless it exists."""
+    return create_table(spark, target, USER_TABLE_SCHEMA)

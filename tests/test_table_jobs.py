@@ -129,3 +129,16 @@ def test_sql_query_binds_parameters(spark, sf001):
     out = sql_query(spark, sf001, "SELECT count(*) AS n FROM desk_tickets WHERE status = :s", {"s": "Resolved"})
     expected = ticket_reports.stored_tickets(spark, sf001).where(F.col("status") == "Resolved").count()
     assert out.first().n == expected
+
+
+def test_create_tables_once(spark, sf001, scratch):
+    from deskmetrics.sources.sinks import create_ticket_table, create_user_table
+
+    tickets, users = f"{scratch}/tickets", f"{scratch}/users"
+    assert create_ticket_table(spark, tickets) and create_user_table(spark, users)
+    stored = ticket_reports.stored_tickets(spark, sf001)
+    assert read_table_target(spark, tickets).schema.simpleString() == stored.schema.simpleString()
+    assert read_table_target(spark, users).count() == 0
+    table_jobs.write_tickets(spark, sf001, tickets, "append")
+    assert not create_ticket_table(spark, tickets)
+    assert read_table_target(spark, tickets).count() == stored.count()
