@@ -463,3 +463,36 @@ def test_distributed_median_of_hot_group_and_ties(spark):
     import statistics
 
     assert got == {"hot": statistics.median([float(i % 97) for i in range(20_000)]), "one": 5.0, "two": 1.5, None: 3.0}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_queries_differ_only_in_the_median(spark, request, folder):
+    from deskmetrics.plans import ticket_reports as tr
+
+    tables = request.getfixturevalue(folder)
+    t = tr.cleaned_tickets(spark, tables)
+    hours = {}
+    for r in t.where(F.col("status") == "Resolved").select("assigned_team", "resolution_time_hours").collect():
+        if r.resolution_time_hours is not None:
+            hours.setdefault(r.assigned_team, []).append(r.resolution_time_hours)
+    exact = as_dict(tr.team_performance(spark, tables), "assigned_team")
+    approx = as_dict(tr.team_performance_approx(spark, tables), "assigned_team")
+    assert exact.keys() == approx.keys()
+    for team, e in exact.items():
+        a = approx[team]
+        assert {k: v for k, v in a.items() if k != "median_resolution_hours"} == {
+            k: v for k, v in e.items() if k != "median_resolution_hours"
+        }
+        values = sorted(hours.get(team, []))
+        if not values:
+            assert a["median_resolution_hours"] is None
+            continue
+        n = len(values)
+        slack = max(1, 0.01 * n)
+        allowed = {round(v, 2) for i, v in enumerate(values, start=1) if abs(i - n / 2) <= slack}
+        assert a["median_resolution_hours"] in allowed
+    s_exact = tr.summary_stats(spark, tables).first().asDict()
+    s_approx = tr.summary_stats_approx(spark, tables).first().asDict()
+    assert {k: v for k, v in s_exact.items() if k != "median_resolution_hours"} == {
+        k: v for k, v in s_approx.items() if k != "median_resolution_hours"
+    }
