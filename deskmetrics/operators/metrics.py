@@ -20,7 +20,7 @@ from deskmetrics.config import (
     STATUS_RESOLVED,
 )
 from deskmetrics.functions.calendar import day_label, month_start, week_label, week_start
-from deskmetrics.functions.numeric import r1, r2, share_pct
+from deskmetrics.functions.numeric import r2, share_pct
 from deskmetrics.functions.sla import THRESHOLD, with_sla_threshold, within_sla
 from deskmetrics.operators.cleaning import BASE_COLUMNS
 from deskmetrics.operators.stats import (

@@ -29,7 +29,8 @@ def cleaned_exports(spark: SparkSession, tables_dir: str, row_ids: bool = False)
     raw = raw_exports(spark, tables_dir)
     if row_ids:
         raw = quality.with_row_id(raw)
-    return cleaning.clean_tickets(spread_across_cores(raw), read_header_map(spark, tables_dir))
+    raw = spread_across_cores(raw, table_path(tables_dir, "ticket_exports"))
+    return cleaning.clean_tickets(raw, read_header_map(spark, tables_dir))
 
 
 def map_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def validate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed export file: rows, rejects, reasons, unparseable dates and hours."""
-    raw = spread_across_cores(quality.with_row_id(raw_exports(spark, tables_dir)))
+    raw = quality.with_row_id(raw_exports(spark, tables_dir))
+    raw = spread_across_cores(raw, table_path(tables_dir, "ticket_exports"))
     return quality.export_quality_report(raw, read_header_map(spark, tables_dir))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmetrics.operators import cleaning, filters, metrics, quality, technicians
 from deskmetrics.operators.stats import APPROX, EXACT
-from deskmetrics.sources.tables import read_table, spread_across_cores
+from deskmetrics.sources.tables import read_table, spread_across_cores, table_path
 
 # Dashboard defaults used when a job is run without a date range: the first
 # half of 2024.
@@ -30,7 +30,8 @@ def stored_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaned_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored ticket table, cleaned (spread over all cores first when it has few splits)."""
-    return cleaning.clean_tickets(spread_across_cores(stored_tickets(spark, tables_dir)))
+    stored = spread_across_cores(stored_tickets(spark, tables_dir), table_path(tables_dir, "desk_tickets"))
+    return cleaning.clean_tickets(stored)
 
 
 def sla_policy(spark: SparkSession, tables_dir: str) -> DataFrame:

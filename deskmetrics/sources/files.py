@@ -93,7 +93,7 @@ def load_tickets(
         return clean_tickets(raw, header_map)
     if source != "file":
         raise ValueError(f"source must be 'file' or 'database', not {source!r}")
-    raw = map_fields(spread_across_cores(read_tickets_file(spark, path or "")), header_map)
+    raw = map_fields(spread_across_cores(read_tickets_file(spark, path or ""), path or ""), header_map)
     if status is not None:
         raw = filter_source(raw, status=status)
     cleaned = clean_tickets(raw, {})

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.config import VENDOR_HEADER_MAP
 
 # Config tables larger than this are rejected: they describe headers or
 # priorities, and a much larger one is a mistake, not data to process.
@@ -38,10 +37,6 @@ def read_header_map(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     return header_map_from(read_table(spark, tables_dir, "header_map"))
 
 
-def default_header_map() -> dict[str, str]:
-    return dict(VENDOR_HEADER_MAP)
-
-
 # Inputs of up to this many bytes per core are spread before CPU-bound
 # cleaning; larger inputs have enough row groups to keep every core busy.
 SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -50,42 +45,38 @@ SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
 SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files behind ``df`` (None when they cannot be listed)."""
+def path_summary(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Number of files and total bytes under ``path``, from one file-system call (None if unknown)."""
+    sc = spark.sparkContext
     try:
-        files = df.inputFiles()
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        summary = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(jpath)
+        return int(summary.getFileCount()), int(summary.getLength())
     except Exception:
         return None
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores before CPU-bound cleaning.
+def spread_across_cores(df: DataFrame, path: str) -> DataFrame:
+    """Spread a small input read from ``path`` over all cores before CPU-bound cleaning.
 
     A small file, or one stored as a single row group, is read by one task
     whatever the number of byte-range splits, and the string cleaning that
     follows would then run on one core. An input with at least one file per
     core, or more than ``SPREAD_BYTES_PER_CORE`` per core, is returned
     unchanged, so large tables get no extra shuffle; so is an input under
-    ``SPREAD_MIN_BYTES``, which one task handles faster than a shuffle. Rows are placed by a hash
-    of their position in the scan: unlike round-robin, that needs no sort to
-    be repeatable when a task is retried, and unlike a hash of the row it
-    makes no query read columns it does not use.
+    ``SPREAD_MIN_BYTES``, which one task handles faster than a shuffle. The
+    decision costs one summary call on the path, however many files it holds.
+    Rows are placed by a hash of their position in the scan: unlike
+    round-robin, that needs no sort to be repeatable when a task is retried,
+    and unlike a hash of the row it makes no query read columns it does not
+    use.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(df)
-    if size is not None and len(df.inputFiles()) >= cores:
+    summary = path_summary(df.sparkSession, path)
+    if summary is None:
         return df
-    if size is None or size < SPREAD_MIN_BYTES or size > cores * SPREAD_BYTES_PER_CORE:
+    files, size = summary
+    if files >= cores or size < SPREAD_MIN_BYTES or size > cores * SPREAD_BYTES_PER_CORE:
         return df
     tagged = df.withColumn("_spread", F.monotonically_increasing_id())
     return tagged.repartition(cores, "_spread").drop("_spread")
