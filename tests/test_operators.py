@@ -129,6 +129,7 @@ def test_summary_stats(five):
 
 @pytest.fixture()
 def vendor(spark):
+    # Made-up export rows: the people and companies are invented for the test.
     header = [
         "Dispatch No.", "Call No.", "CSR", "Techassigned", "Status", "Date", "Close Date", "Company Name",
         "Problemcode", "Problem", "Problem Description", "RESPONSETIME",
@@ -352,6 +353,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 
 def test_login_with_subject_only(spark):
+    # Made-up login records; the subjects and addresses are invented for the test.
     logins = spark.createDataFrame(
         [("auth|1", None, "", None, None, None, None, None, D(2024, 1, 1)),
          ("", "x@y", None, "X", None, None, None, True, D(2024, 1, 1))],
@@ -381,6 +383,7 @@ def test_duplicate_ticket_ids_are_flagged_once(spark):
 
 
 def test_role_hierarchy(spark):
+    # Made-up users for the test.
     df = spark.createDataFrame(
         [(1, "a", "admin", True), (2, "b", "analyst", True), (3, "c", "user", True), (4, "d", "viewer", True),
          (5, "e", None, True), (6, "f", "admin", False), (7, "g", "admin", None)],
