@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from deskmetrics.functions.text import WHITE_SPACE
 
+# Cased letters, the labels that need only ``initcap``, and the word mark; see
+# ``text.title_case``.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 _ASCII_WORDS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
-_MARK = "￿ "
+_MARK = "\uffff "
 
 # Accepted timestamp forms and plain decimal numbers (see ``parsing``).
 TIMESTAMP_FORMS = (
