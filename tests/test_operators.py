@@ -499,3 +499,23 @@ def test_approximate_queries_differ_only_in_the_median(spark, request, folder):
     assert {k: v for k, v in s_exact.items() if k != "median_resolution_hours"} == {
         k: v for k, v in s_approx.items() if k != "median_resolution_hours"
     }
+
+
+def test_approximate_resolution_by_priority(spark, odd):
+    from deskmetrics.plans import ticket_reports as tr
+
+    t = tr.cleaned_tickets(spark, odd)
+    hours = {}
+    for r in t.where(F.col("status") == "Resolved").select("priority", "resolution_time_hours").collect():
+        if r.resolution_time_hours is not None:
+            hours.setdefault(r.priority, []).append(r.resolution_time_hours)
+    exact = as_dict(tr.resolution_by_priority(spark, odd), "priority")
+    approx = as_dict(tr.resolution_by_priority_approx(spark, odd), "priority")
+    assert exact.keys() == approx.keys() == hours.keys()
+    for p, e in exact.items():
+        a = approx[p]
+        assert {k: v for k, v in a.items() if k != "median_hours"} == {k: v for k, v in e.items() if k != "median_hours"}
+        values = sorted(hours[p])
+        n = len(values)
+        allowed = {round(v, 2) for i, v in enumerate(values, start=1) if abs(i - n / 2) <= max(1, 0.01 * n)}
+        assert a["median_hours"] in allowed
