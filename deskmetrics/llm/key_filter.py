@@ -18,9 +18,9 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     """The filter of the first column of ``keys``, 64-bit hashes. At most 2**(BITS - 6) numbers reach the driver."""
     slot = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - BITS)
     words = keys.select(F.shiftright(slot, 6).cast("int").alias("word"), slot.bitwiseAND(63).cast("int").alias("bit"))
-    found = words.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    found = words.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     bits = np.zeros(1 << (BITS - 6), np.uint64)
-    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 

@@ -2,9 +2,10 @@
 
 Documents are compared by their sets of five-word shingles. Documents with the same set
 are one node from the start. Nodes whose signatures agree in a band share a bucket; each
-is compared with the bucket's leader, so a bucket of n nodes costs n comparisons, not n
-squared. A pair is linked if the exact similarity of the sets reaches the threshold.
-Where a bucket still holds nodes from several classes, a further round picks new leaders.
+is compared with a few leaders and linked to those with which the exact similarity of
+their sets reaches the threshold. Where a bucket then still holds several classes, its
+nodes are compared with leaders of other classes in further turns. So a turn costs at most
+two comparisons for each node of a bucket, not the square of their number.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -79,7 +80,7 @@ def fingerprints(text: Column) -> Column:
 
 
 def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``node`` and ``shingles`` (sorted hashes, as bytes) of texts whose node passes the filter ``wanted``."""
+    """``node`` and ``shingles`` (the upper halves of their hashes, as bytes) of texts whose node passes the filter ``wanted``."""
     ship_package()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +90,8 @@ def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 nodes = _set_hashes(hashes, first)
                 kept = np.flatnonzero(may_contain(wanted, nodes) & (np.diff(first) > 0))
                 kept = kept[np.unique(nodes[kept], return_index=True)[1]]
-                found = [hashes[first[i] : first[i + 1]].tobytes() for i in kept]
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
+                found = [short[first[i] : first[i + 1]].tobytes() for i in kept]
                 yield pa.record_batch([pa.array(nodes[kept].view(np.int64)), pa.array(found, pa.binary())], ["node", "shingles"])
 
     return docs.select("text").mapInArrow(sets, "node long, shingles binary")
@@ -100,7 +102,7 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two sets of sorted hashes have at least the least similarity."""
     out = []
     for a, b in zip(left, right, strict=True):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+        a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
         both = np.concatenate((a, b))
         both.sort(kind="stable")
         common = np.count_nonzero(both[1:] == both[:-1])
@@ -114,45 +116,52 @@ def components(links: DataFrame) -> DataFrame:
     Each round every node takes the smallest label next to it and then that label's own
     label, so labels travel twice as far each time.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("other")).select("node", F.least("node", "other").alias("label")).checkpoint()
     while True:
         near = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("near")), "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
-        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("low")).checkpoint()
-        jump = lower.select(F.col("node").alias("low"), F.col("low").alias("far"))
+        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("low"))
+        jump = labels.select(F.col("node").alias("low"), F.col("label").alias("far"))
         labels = lower.join(jump, "low").select("node", "old", F.least("low", "far").alias("label")).checkpoint()
         if labels.where("label != old").isEmpty():
             return labels.select("node", "label")
 
 
-def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a bucket's leader and each of its other nodes that is in another class.
+def _compared(buckets: DataFrame, turn: int) -> DataFrame:
+    """Each bucket's nodes beside leaders (``a``, ``a_size``, ``a_label``) of other classes.
 
-    ``buckets`` has ``band``, ``node``, ``size`` and ``label``. The leader is the node
-    with the smallest hash, which depends on ``turn``.
+    ``buckets`` has ``band``, ``node``, ``size``, ``weight`` and ``label`` (the class so
+    far). The weight says how many nodes share a node's buckets; the original of many
+    near copies has the highest, as each copy is closer to it than to other copies. A
+    bucket with several classes has two leaders: at first its heaviest node and a random
+    one, later the heaviest of two random classes.
     """
-    order = F.xxhash64("node", F.lit(turn))
-    leaders = buckets.groupBy("band").agg(F.min(F.struct(order, "node", "size", "label")).alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"))
-    leaders = leaders.where("low != high").select("band", F.col("leader.node").alias("a"), F.col("leader.size").alias("a_size"), F.col("leader.label").alias("a_label")).checkpoint()
-    pairs = buckets.join(leaders, "band").where("label != a_label")
+    draw = F.xxhash64("label", "band", F.lit(turn))
+    entry = lambda first, second: F.struct(first.alias("first"), second.alias("second"), "node", "size", "label")
+    one = F.min(entry(draw, -F.col("weight")))
+    other = F.max(entry(draw if turn else F.lit(0).cast("long"), F.col("weight")))
+    leaders = buckets.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), one.alias("one"), other.alias("other")).where("low != high")
+    leaders = leaders.select("band", F.array_distinct(F.array(*(F.struct(f"{x}.node", f"{x}.size", f"{x}.label") for x in ("one", "other")))).alias("leaders")).checkpoint()
+    pairs = buckets.join(leaders, "band").select("node", "size", "label", F.explode("leaders").alias("leader"))
+    return pairs.where("label != leader.label").select(F.col("leader.node").alias("a"), F.col("leader.size").alias("a_size"), F.col("leader.label").alias("a_label"), "node", "size", "label")
+
+
+def _linked(compared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes (``a`` and ``b``) with nodes whose sets are similar enough, compared shingle by shingle."""
     close = F.least("size", "a_size") >= SIMILARITY * F.greatest("size", "a_size")
-    return pairs.where(close).select("a", F.col("node").alias("b")).distinct()
-
-
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough, compared shingle by shingle."""
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-    sets = wanted_sets(docs, key_filter(nodes)).dropDuplicates(["node"]).checkpoint()
+    pairs = compared.where(close).select("a", F.col("node").alias("b"), "a_label", "label").distinct()
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(_similar("a_set", "b_set")).select("a", "b").checkpoint()
+    similar = pairs.join(side("b"), "b").join(side("a"), "a").where(_similar("a_set", "b_set"))
+    return similar.select(F.least("a_label", "label").alias("a"), F.greatest("a_label", "label").alias("b")).distinct().checkpoint()
 
 
-def duplicate_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
+def duplicate_classes(docs: DataFrame, turns: int = 2) -> DataFrame:
     """``doc_id``, ``text_hash``, ``class_id`` and ``is_first`` of every row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. One row of each class
     is its first, the one with the smallest ``doc_id`` (nulls last), and gives the class
-    its id. Repeated rows are of one class. A text without words is like no other.
+    its id. Repeated rows are of one class. A text without words is like no other. Buckets
+    are searched in up to ``turns`` turns, fewer if one links no more.
     """
     checkpoint_base(docs.sparkSession)
     printed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text")).alias("found"))
@@ -160,18 +169,19 @@ def duplicate_classes(docs: DataFrame, rounds: int = 3) -> DataFrame:
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row")
     nodes = printed.where("node is not null").groupBy("node").agg(F.min(first).alias("first"), F.first("size").alias("size"), F.first("bands").alias("bands")).checkpoint()
     buckets = nodes.select("node", "size", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("band").checkpoint()
-    buckets = buckets.join(shared, "band").withColumn("label", F.col("node")).checkpoint()
-    links, labels = None, buckets.select("node", "label").limit(0)
-    for turn in range(rounds):
-        pairs = _candidates(buckets, turn).checkpoint()
-        found = None if pairs.isEmpty() else _verified(pairs, docs)
-        if found is None or found.isEmpty():
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    buckets = buckets.join(shared, "band").withColumn("weight", F.sum("n").over(Window.partitionBy("node"))).drop("n").checkpoint()
+    sets = wanted_sets(docs, key_filter(buckets.select("node"))).dropDuplicates(["node"]).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).limit(0)
+    labelled = lambda rows: rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    for turn in range(turns):
+        links = _linked(_compared(labelled(buckets), turn), sets)
+        if links.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        buckets = buckets.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
-    labelled = nodes.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
+        merged = components(links)
+        moved = labels.join(merged.select(F.col("node").alias("label"), F.col("label").alias("new")), "label", "left").select("node", F.coalesce("new", "label").alias("label"))
+        labels = moved.unionByName(merged.join(labels, "node", "left_anti")).checkpoint()
+    labelled = labelled(nodes.select("node", "first")).checkpoint()
     classes = labelled.join(labelled.groupBy("label").agg(F.min("first").alias("class")), "label").select("node", "class").checkpoint()
     alone = F.col("class").isNull()
     return printed.join(classes, "node", "left").select(

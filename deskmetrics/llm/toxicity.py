@@ -37,7 +37,7 @@ asqueroso basura cabrón estúpido gilipollas idiota imbécil inútil mierda pat
 # Words that address somebody.
 ADDRESS = "you your yours yourself u ur du dich dir dein deine ihr euch tu toi ton ta vous votre tú ti tus usted ustedes vosotros".split()
 # Digits and signs that stand for letters.
-DISGUISE = bytes.maketrans(b"013457$@!|", b"oieastsaii")
+DISGUISE = bytes.maketrans(b"013457$@", b"oieastsa")
 NEAR = 5
 """Words between an insult and a word of address that still count as near."""
 
@@ -147,9 +147,9 @@ def learn_insults(examples: DataFrame, candidates: int = 50_000, lift: float = 5
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return np.zeros(0, np.uint64)
-    often = _text_counts(examples.where("label = 1")).where("n >= 3").orderBy(F.desc("n"), "unit").limit(candidates).toPandas()
+    often = _text_counts(examples.where("label = 1")).where("n >= 3").orderBy(F.desc("n"), "unit").limit(candidates).toArrow().to_pandas()
     units = np.sort(often["unit"].to_numpy(np.int64).view(np.uint64))
-    others = _text_counts(examples.where("label = 0"), units).toPandas()
+    others = _text_counts(examples.where("label = 0"), units).toArrow().to_pandas()
     both = often.merge(others, on="unit", how="left", suffixes=("", "_clean")).fillna(0)
     ratio = (both["n"] / toxic) / ((both["n_clean"] + 0.5) / clean)
     typical = both.loc[(ratio >= lift) & (both["n"] * np.log(ratio) >= evidence), "unit"]

@@ -38,7 +38,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse, modulo 2**64."""
     out = []
@@ -122,8 +122,7 @@ def split_words(texts: pa.Array) -> Words:
     tails = offsets[1:][np.diff(offsets) > 0] - 1
     ends[tails] = inside[tails]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    size = SLICE_BYTES * 2
-    up, down = _powers(size if len(data) <= size else 1 << (len(data) - 1).bit_length())
+    up, down = _powers(1 << (len(data) - 1).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * down[starts])
