@@ -90,7 +90,3 @@ DEFAULT_SLA_TARGET_PCT = 85.0
 
 # Number of technicians in the "top technicians" chart.
 DEFAULT_TOP_TECHNICIANS = 15
-
-# Policy tables up to this many rows are turned into a literal lookup map in
-# the plan; larger ones are joined.
-MAX_LITERAL_POLICY_ROWS = 10_000

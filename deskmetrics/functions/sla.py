@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from deskmetrics.config import (
     DEFAULT_SLA_HOURS,
-    MAX_LITERAL_POLICY_ROWS,
     UNKNOWN_PRIORITY_SLA_HOURS,
 )
 
@@ -39,23 +38,14 @@ def with_sla_threshold(
 ) -> DataFrame:
     """Add the policy's hours for each row's priority (NULL for unknown priorities).
 
-    A policy of at most ``MAX_LITERAL_POLICY_ROWS`` rows becomes a literal map
-    in the plan, so the lookup is a codegen'd expression with no join or
-    shuffle. A larger policy table is joined on priority (one row per priority
-    is assumed, as the policy table promises).
+    A mapping becomes a literal map in the plan. A policy table is joined on
+    priority, by the strategy that Spark picks from its size (one row per
+    priority is assumed, as the policy table promises).
     """
     if policy is None or isinstance(policy, Mapping):
-        entries = dict(policy or DEFAULT_SLA_HOURS)
-    else:
-        head = policy.select("priority", "sla_hours").limit(MAX_LITERAL_POLICY_ROWS + 1).collect()
-        if len(head) > MAX_LITERAL_POLICY_ROWS:
-            lookup = policy.select(
-                F.col("priority").alias("_sla_priority"), F.col("sla_hours").cast("int").alias(out_col)
-            )
-            joined = df.join(lookup, df[priority_col] == lookup["_sla_priority"], "left")
-            return joined.drop("_sla_priority")
-        entries = {r["priority"]: r["sla_hours"] for r in head if r["priority"] is not None}
-    return df.withColumn(out_col, threshold_expr(F.col(priority_col), entries))
+        return df.withColumn(out_col, threshold_expr(F.col(priority_col), dict(policy or DEFAULT_SLA_HOURS)))
+    lookup = policy.select(F.col("priority").alias("_sla_priority"), F.col("sla_hours").cast("int").alias(out_col))
+    return df.join(lookup, df[priority_col] == lookup["_sla_priority"], "left").drop("_sla_priority")
 
 
 def threshold_expr(priority: Column, entries: Mapping[str, int]) -> Column:

@@ -162,15 +162,16 @@ def monthly_team_performance(tickets: DataFrame, median: str = EXACT) -> DataFra
 # ---------------------------------------------------------------- SLA
 
 
-def sla_compliance(tickets: DataFrame, policy=None, keys: list[str] | None = None) -> DataFrame:
+def sla_compliance(tickets: DataFrame, policy=None, keys: list[str] | None = None, counted: str = "ticket_id") -> DataFrame:
     """Share of resolved rows within SLA per priority; resolved rows without hours breach.
 
-    ``keys`` adds grouping columns in front of priority (technician, week).
+    ``keys`` adds grouping columns in front of priority (technician, week);
+    ``counted`` is what the total counts: the non-null values of a column, or all rows (``*``).
     """
     keys = list(keys or [])
     resolved = with_sla_threshold(tickets.where(is_resolved()), policy)
     agg = resolved.groupBy(*keys, "priority").agg(
-        F.count("ticket_id").alias("total_resolved"),
+        F.count(counted).alias("total_resolved"),
         F.count_if(within_sla(F.col(HOURS), F.col(THRESHOLD))).alias("within_sla"),
         F.max(THRESHOLD).alias(THRESHOLD),
     )

@@ -118,7 +118,7 @@ def technician_mix(tickets: DataFrame) -> DataFrame:
 
 def technician_sla(tickets: DataFrame, policy=None) -> DataFrame:
     """Per technician and non-null priority: resolved rows, those within SLA, and the share."""
-    agg = sla_compliance(tickets.where(F.col("priority").isNotNull()), policy, keys=[TECH])
+    agg = sla_compliance(tickets.where(F.col("priority").isNotNull()), policy, keys=[TECH], counted="*")
     return agg.select(
         TECH,
         "priority",

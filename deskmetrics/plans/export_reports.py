@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.operators import cleaning, quality
 from deskmetrics.sources.files import load_tickets as load_tickets_from
-from deskmetrics.sources.tables import read_header_map, read_table, spread_across_cores, table_path
+from deskmetrics.sources.tables import read_header_map, read_table, table_path
 
 
 def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,13 +23,12 @@ def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_exports(spark: SparkSession, tables_dir: str, row_ids: bool = False) -> DataFrame:
     """Export rows cleaned into canonical ticket rows, one per input row.
 
-    With ``row_ids`` each row is tagged at the scan, before the rows are
-    spread over the cores, so the tie-breaking ids do not depend on a shuffle.
+    With ``row_ids`` each row is tagged at the scan, so the tie-breaking ids do
+    not depend on a shuffle.
     """
     raw = raw_exports(spark, tables_dir)
     if row_ids:
         raw = quality.with_row_id(raw)
-    raw = spread_across_cores(raw, table_path(tables_dir, "ticket_exports"))
     return cleaning.clean_tickets(raw, read_header_map(spark, tables_dir))
 
 
@@ -88,15 +87,14 @@ def validate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed export file: rows, rejects, reasons, unparseable dates and hours."""
     raw = quality.with_row_id(raw_exports(spark, tables_dir))
-    raw = spread_across_cores(raw, table_path(tables_dir, "ticket_exports"))
     return quality.export_quality_report(raw, read_header_map(spark, tables_dir))
 
 
 def load_tickets(
     spark: SparkSession,
     tables_dir: str,
-    start_date: dt.date | str | None = dt.date(2024, 1, 1),
-    end_date: dt.date | str | None = dt.date(2024, 6, 30),
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
     status: str | None = None,
 ) -> DataFrame:
     """The exports loaded as a Parquet file source, cleaned, within creation bounds."""

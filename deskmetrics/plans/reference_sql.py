@@ -264,17 +264,15 @@ SELECT DISTINCT dimension, value FROM (
   ON category, priority, assigned_team, status, assigned_technician INTO NAME dimension VALUE value
 ) WHERE value IS NOT NULL"""
 
-FILTER_SOURCE = f"""SELECT {_STORED} FROM desk_tickets
-WHERE created_date >= TIMESTAMP '2024-01-01' AND created_date <= TIMESTAMP '2024-06-30' AND status = 'Resolved'"""
+FILTER_SOURCE = f"""SELECT {_STORED} FROM desk_tickets"""
 
 FILTER_DATE_RANGE = f"WITH {CLEANED_DESK}\nSELECT {_STORED} FROM cleaned WHERE {_RANGE}"
 
 FILTER_DIMENSIONS = f"""WITH {CLEANED_DESK}
-SELECT {_STORED} FROM cleaned WHERE priority IN ('High', 'Critical') AND status IN ('Resolved', 'Closed')"""
+SELECT {_STORED} FROM cleaned"""
 
 DASHBOARD_FILTERED_SUMMARY = f"""WITH {CLEANED_DESK},
-kept AS (SELECT * FROM cleaned WHERE {_RANGE}
-  AND assigned_team IN ('Service Desk', 'Desktop Support', 'Network Team', 'Systems Admin')),
+kept AS (SELECT * FROM cleaned WHERE {_RANGE}),
 {_summary("kept")}
 SELECT * FROM s"""
 
@@ -435,8 +433,7 @@ SELECT source_file, min(loaded_at) AS first_loaded_at, count(*) AS total_rows,
 FROM checked GROUP BY source_file"""
 
 LOAD_TICKETS = f"""WITH {CLEANED_EXPORTS}
-SELECT {_CLEANED_COLUMNS} FROM cleaned
-WHERE created_date >= TIMESTAMP '2024-01-01' AND created_date <= TIMESTAMP '2024-06-30'"""
+SELECT {_CLEANED_COLUMNS} FROM cleaned"""
 
 # ---------------------------------------------------------------- users
 

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmetrics.plans.ticket_reports import sla_policy, stored_tickets
 from deskmetrics.plans.user_jobs import app_users
 from deskmetrics.session import fresh_path
-from deskmetrics.sources.tables import read_header_map, read_table
+from deskmetrics.sources.tables import read_header_map, read_table, table_path
 from deskmetrics.streaming import jobs as streams
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, tables_dir, name).schema
-    return streams.file_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+    """The table as a stream of its part files, or of its one file."""
+    table, path = read_table(spark, tables_dir, name), table_path(tables_dir, name)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return streams.file_stream(spark, tables_dir, table.schema, glob=f"{name}.parquet")
+    return streams.file_stream(spark, path, table.schema)
 
 
 def stream_daily_volume(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmetrics.operators import cleaning, filters, metrics, quality, technicians
 from deskmetrics.operators.stats import APPROX, EXACT
-from deskmetrics.sources.tables import read_table, spread_across_cores, table_path
+from deskmetrics.sources.tables import read_table
 
 # Dashboard defaults used when a job is run without a date range: the first
 # half of 2024.
@@ -29,9 +29,8 @@ def stored_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored ticket table, cleaned (spread over all cores first when it has few splits)."""
-    stored = spread_across_cores(stored_tickets(spark, tables_dir), table_path(tables_dir, "desk_tickets"))
-    return cleaning.clean_tickets(stored)
+    """The stored ticket table, cleaned."""
+    return cleaning.clean_tickets(stored_tickets(spark, tables_dir))
 
 
 def sla_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,9 +207,9 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_source(
     spark: SparkSession,
     tables_dir: str,
-    start_date: dt.date | str | None = DEFAULT_START,
-    end_date: dt.date | str | None = DEFAULT_END,
-    status: str | None = "Resolved",
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
+    status: str | None = None,
 ) -> DataFrame:
     """Stored rows by creation bounds cut to midnight and exact raw status, before cleaning."""
     return filters.filter_source(stored_tickets(spark, tables_dir), start_date, end_date, status)
@@ -226,16 +225,9 @@ def filter_date_range(
     return filters.filter_date_range(cleaned_tickets(spark, tables_dir), start_date, end_date)
 
 
-DEFAULT_DIMENSION_FILTER: dict[str, list[str]] = {
-    "priority": ["High", "Critical"],
-    "status": ["Resolved", "Closed"],
-}
-
-
 def filter_dimensions(spark: SparkSession, tables_dir: str, **lists: Iterable[str] | None) -> DataFrame:
-    """Cleaned tickets whose dimensions are in the given value lists."""
-    chosen = lists or DEFAULT_DIMENSION_FILTER
-    return filters.filter_dimensions(cleaned_tickets(spark, tables_dir), chosen)
+    """Cleaned tickets whose dimensions are in the given value lists; an absent list sets no condition."""
+    return filters.filter_dimensions(cleaned_tickets(spark, tables_dir), lists)
 
 
 def dashboard_rows(
@@ -258,8 +250,7 @@ def dashboard_filtered_summary(
     **lists: Iterable[str] | None,
 ) -> DataFrame:
     """Headline metrics of the tickets a dashboard view selects."""
-    chosen = lists or {"assigned_team": ["Service Desk", "Desktop Support", "Network Team", "Systems Admin"]}
-    return metrics.summary_stats(dashboard_rows(spark, tables_dir, start_date, end_date, **chosen))
+    return metrics.summary_stats(dashboard_rows(spark, tables_dir, start_date, end_date, **lists))
 
 
 def newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:

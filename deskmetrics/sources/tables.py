@@ -3,13 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-# Config tables larger than this are rejected: they describe headers or
-# priorities, and a much larger one is a mistake, not data to process.
-MAX_CONFIG_ROWS = 10_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -23,60 +16,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def header_map_from(df: DataFrame) -> dict[str, str]:
     """The rename map of a ``(source_column, target_column)`` table.
 
-    Column names are plan metadata, so the map is brought to the driver; its
-    size is checked first.
+    Column names are plan metadata, so the map is brought to the driver.
     """
-    rows = df.select("source_column", "target_column").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"header map has more than {MAX_CONFIG_ROWS} rows")
+    rows = df.select("source_column", "target_column").collect()
     return {r["source_column"]: r["target_column"] for r in rows}
 
 
 def read_header_map(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     """The ``header_map`` table of ``tables_dir`` as a dict."""
     return header_map_from(read_table(spark, tables_dir, "header_map"))
-
-
-# Inputs of up to this many bytes per core are spread before CPU-bound
-# cleaning; larger inputs have enough row groups to keep every core busy.
-SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
-# Below this size one task cleans the input faster than a shuffle stage can
-# hand it to several.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def path_summary(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """Number of files and total bytes under ``path``, from one file-system call (None if unknown)."""
-    try:
-        sc = spark.sparkContext
-        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-        summary = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(jpath)
-        return int(summary.getFileCount()), int(summary.getLength())
-    except Exception:
-        return None
-
-
-def spread_across_cores(df: DataFrame, path: str) -> DataFrame:
-    """Spread a small input read from ``path`` over all cores before CPU-bound cleaning.
-
-    A small file, or one stored as a single row group, is read by one task
-    whatever the number of byte-range splits, and the string cleaning that
-    follows would then run on one core. An input with at least one file per
-    core, or more than ``SPREAD_BYTES_PER_CORE`` per core, is returned
-    unchanged, so large tables get no extra shuffle; so is an input under
-    ``SPREAD_MIN_BYTES``, which one task handles faster than a shuffle. The
-    decision costs one summary call on the path, however many files it holds.
-    Rows are placed by a hash of their position in the scan: unlike
-    round-robin, that needs no sort to be repeatable when a task is retried,
-    and unlike a hash of the row it makes no query read columns it does not
-    use.
-    """
-    summary = path_summary(df.sparkSession, path)
-    if summary is None:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files, size = summary
-    if files >= cores or size < SPREAD_MIN_BYTES or size > cores * SPREAD_BYTES_PER_CORE:
-        return df
-    tagged = df.withColumn("_spread", F.monotonically_increasing_id())
-    return tagged.repartition(cores, "_spread").drop("_spread")

@@ -421,10 +421,7 @@ def test_newest_first_positions(spark, sf001):
     assert dates == sorted(dates, reverse=True)
 
 
-def test_large_policy_is_joined(spark, monkeypatch):
-    from deskmetrics.functions import sla
-
-    monkeypatch.setattr(sla, "MAX_LITERAL_POLICY_ROWS", 1)
+def test_policy_table_is_joined(spark):
     policy = spark.createDataFrame([("High", 8), ("Low", 48)], "priority string, sla_hours int")
     rows = [("T1", D(2024, 1, 1), None, "A", "High", "X", "Resolved", 9.0),
             ("T2", D(2024, 1, 1), None, "A", "Low", "X", "Resolved", 9.0)]

@@ -37,7 +37,7 @@ def test_date_range_filter_reaches_the_scan(spark, sf001, capsys):
 
 
 def test_source_filter_reaches_the_scan(spark, sf001, capsys):
-    text = plan_text(ticket_reports.filter_source(spark, sf001), capsys)
+    text = plan_text(ticket_reports.filter_source(spark, sf001, "2024-01-01", "2024-06-30", "Resolved"), capsys)
     assert "EqualTo(status,Resolved)" in text and "LessThanOrEqual(created_date," in text
 
 
