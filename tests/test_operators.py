@@ -129,22 +129,20 @@ def test_summary_stats(five):
 
 @pytest.fixture()
 def vendor(spark):
-    # Made-up export rows: the people and companies are invented for the test.
+    # Made-up export rows: four date forms, a close date and hours that are no values, padded labels and hours.
     header = [
         "Dispatch No.", "Call No.", "CSR", "Techassigned", "Status", "Date", "Close Date", "Company Name",
         "Problemcode", "Problem", "Problem Description", "RESPONSETIME",
     ]
     rows = [
-        ("DISP-001", "CALL-1001", "Support Team", "John Doe", "Resolved", "2024-01-15", "2024-01-16",
-         "Acme", "Hardware", "Printer", "Printer not responding", "24"),
-        ("DISP-002", "CALL-1002", "IT Team", "Jane Smith", "In Progress", "2024-01-16", "", "Beta", "Software",
-         "Email", "Mail not syncing", ""),
-        ("DISP-003", "CALL-1003", "Support Team", "Bob Johnson", "Resolved", "2024-01-17", "2024-01-17",
-         "Gamma", "Network", "Wi-Fi", "No Wi-Fi", "4"),
-        ("DISP-004", "CALL-1004", "Help Desk", "Alice Williams", "Open", "2024-01-18", "", "Delta", "Hardware",
-         "Laptop", "Screen flicker", ""),
-        ("DISP-005", "CALL-1005", "IT Team", "John Doe", "Resolved", "2024-01-19", "2024-01-20", "Epsilon",
-         "Software", "App error", "CRM crash", "36"),
+        ("W-71", "C-9", " network ops", "Ines Okafor", "Resolved", "03/04/2024 8:05", "2024-03-05 09:00:00",
+         "Lakeside Foods", "Email", "Quota", "Mailbox, full", "30"),
+        ("W-72", "C-8", "field crew", "Tomas Rey", "Closed", "2024-03-06", "TBD", "Northgate Zoo", "Hardware",
+         "Scale", "Reads 0 kg", "N/A"),
+        ("W-73", "C-7", "network ops", "Ines Okafor", "Resolved", "2024/03/07 14:30", "2024-03-07 16:30:00",
+         "Lakeside Foods", "Email", "Rule", "Loops", " 2 "),
+        ("W-74", "C-6", "Field Crew ", "Tomas Rey", "Open", "2024-03-08 23:59:59", "", "Northgate Zoo", "Network",
+         "Cable", "Chewed by a goat", ""),
     ]
     return spark.createDataFrame(rows, ", ".join(f"`{h}` string" for h in header))
 
@@ -154,8 +152,8 @@ def test_vendor_export_cleaning(vendor):
     assert len(cleaned.columns) == 16
     rows = cleaned.collect()
     assert {r.priority for r in rows} == {"Medium"}
-    assert {r.assigned_team for r in rows} >= {"It Team"}
-    assert {(r.created_week, r.created_month) for r in rows} == {(3, "2024-01")}
+    assert {r.assigned_team for r in rows} == {"Network Ops", "Field Crew"}
+    assert {(r.created_week, r.created_month) for r in rows} == {(10, "2024-03")}
     nulls = as_dict(quality.null_profile(cleaned), "column_name")
     assert {k: v["null_count"] for k, v in nulls.items()} == {"resolved_date": 2, "resolution_time_hours": 2}
 
@@ -164,14 +162,14 @@ def test_vendor_export_metrics(vendor):
     cleaned = cleaning.clean_tickets(vendor)
     res = metrics.resolution_by_priority(cleaned).first().asDict()
     assert res == {
-        "priority": "Medium", "avg_hours": 21.33, "median_hours": 24.0, "min_hours": 4.0, "max_hours": 36.0,
-        "count": 3, "sla_threshold": 24, "within_sla_pct": 66.7,
+        "priority": "Medium", "avg_hours": 16.0, "median_hours": 16.0, "min_hours": 2.0, "max_hours": 30.0,
+        "count": 2, "sla_threshold": 24, "within_sla_pct": 50.0,
     }
     sla = metrics.sla_compliance(cleaned).first()
-    assert (sla.total_resolved, sla.within_sla, sla.sla_compliance_pct, sla.sla_threshold_hours) == (3, 2, 66.7, 24)
-    doe = as_dict(technicians.technician_performance(cleaned), "assigned_technician")["John Doe"]
-    assert (doe["total_tickets"], doe["avg_resolution_hours"], doe["assigned_team"]) == (2, 30.0, "It Team")
-    assert metrics.summary_stats(cleaned).first().top_category == "Hardware"
+    assert (sla.total_resolved, sla.within_sla, sla.sla_compliance_pct, sla.sla_threshold_hours) == (2, 1, 50.0, 24)
+    ines = as_dict(technicians.technician_performance(cleaned), "assigned_technician")["Ines Okafor"]
+    assert (ines["total_tickets"], ines["avg_resolution_hours"], ines["assigned_team"]) == (2, 16.0, "Network Ops")
+    assert metrics.summary_stats(cleaned).first().top_category == "Email"
 
 
 def test_mapping_preview_has_distinct_targets(vendor):
@@ -516,3 +514,10 @@ def test_approximate_resolution_by_priority(spark, odd):
         n = len(values)
         allowed = {round(v, 2) for i, v in enumerate(values, start=1) if abs(i - n / 2) <= max(1, 0.01 * n)}
         assert a["median_hours"] in allowed
+
+
+def test_technician_sla_counts_rows_without_an_id(spark):
+    schema = TICKET_SCHEMA + ", assigned_technician string"
+    rows = [(i, D(2024, 5, 2), None, "Email", "High", "A", "Resolved", 3.0, "Ines Okafor") for i in ("W-1", None)]
+    row = technicians.technician_sla(tickets(spark, rows, schema)).first()
+    assert (row.total, row.within_sla, row.compliance_pct) == (2, 2, 100.0)
