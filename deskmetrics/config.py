@@ -41,6 +41,7 @@ VENDOR_HEADER_MAP: dict[str, str] = {
 # Status labels that carry meaning. "Closed" is a valid status but does not
 # count as resolved.
 STATUS_RESOLVED = "Resolved"
+STATUS_CLOSED = "Closed"
 STATUS_IN_PROGRESS = "In Progress"
 STATUS_OPEN = "Open"
 

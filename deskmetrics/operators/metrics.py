@@ -20,7 +20,7 @@ from deskmetrics.config import (
     STATUS_RESOLVED,
 )
 from deskmetrics.functions.calendar import day_label, month_start, week_label, week_start
-from deskmetrics.functions.numeric import r2, share_pct
+from deskmetrics.functions.numeric import plain_text, r2, share_pct
 from deskmetrics.functions.sla import THRESHOLD, with_sla_threshold, within_sla
 from deskmetrics.operators.cleaning import BASE_COLUMNS
 from deskmetrics.operators.stats import (
@@ -301,14 +301,14 @@ def summary_long(summary: DataFrame) -> DataFrame:
     Labels are field names with underscores as spaces and words capitalized;
     values are text (integers in digits, doubles in shortest round-trip form).
     """
-    fields = summary.columns
+    fields = summary.dtypes
     entries = [
         F.struct(
             F.lit(i + 1).alias("position"),
             F.lit(name.replace("_", " ").title()).alias("metric"),
-            F.col(name).cast("string").alias("value"),
+            (plain_text(F.col(name)) if kind == "double" else F.col(name).cast("string")).alias("value"),
         )
-        for i, name in enumerate(fields)
+        for i, (name, kind) in enumerate(fields)
     ]
     return summary.select(F.explode(F.array(*entries)).alias("m")).select("m.position", "m.metric", "m.value")
 

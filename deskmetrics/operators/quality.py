@@ -144,63 +144,43 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-# Content compared, after load time and file, to choose among versions of one
-# ticket id, so that the choice does not depend on row order; only exact copies
-# are left for the row id to separate.
-VERSION_ORDER = (
-    "loaded_at",
-    "source_file",
-    "call_number",
-    "assigned_team",
-    "assigned_technician",
-    "status",
-    "created_date",
-    "resolved_date",
-    "company_name",
-    "category",
-    "problem_type",
-    "description",
-    "resolution_time_hours",
-    "priority",
-)
+# What rows sharing a ticket id are compared by: load time, file, then the checked labels and
+# dates, so that the reasons reported don't depend on row order. Long texts stay out of it.
+KEPT_ORDER = ("loaded_at", "source_file", "assigned_team", "assigned_technician", "status", "created_date", "category", "priority")
 
 
 def duplicate_flags(df: DataFrame) -> DataFrame:
     """Add ``_duplicate``: true on every row of a shared ticket_id except the kept one.
 
-    The kept row has the latest loaded_at, then the greater source_file, then
-    the greater content (``VERSION_ORDER``), then the greater row id. The
-    keeper of each id comes from a map-side combined aggregate and is joined
-    back; a hot id is split by adaptive skew handling instead of being
-    gathered in one task as a window would.
+    The kept row has the greatest values of ``KEPT_ORDER``, then the greatest row id. Only the kept rows' ids are joined back. They are unique, so an
+    id that many rows share makes no task larger than the others.
     """
-    version = F.struct(*[F.col(c) for c in VERSION_ORDER if c in df.columns], F.col(ROW_ID))
-    keyed = df.where(F.col("ticket_id").isNotNull())
-    keepers = keyed.groupBy(F.col("ticket_id").alias("_kid")).agg(F.max(version).alias("_keep"))
-    joined = keyed.join(keepers, keyed["ticket_id"] == keepers["_kid"], "inner")
-    flagged = joined.withColumn("_duplicate", version != F.col("_keep")).drop("_kid", "_keep")
-    unkeyed = df.where(F.col("ticket_id").isNull()).withColumn("_duplicate", F.lit(False))
-    return flagged.unionByName(unkeyed)
-
+    version = F.struct(*(c for c in KEPT_ORDER if c in df.columns), ROW_ID)
+    keepers = df.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.max(version).alias("kept"))
+    kept = keepers.select(F.col(f"kept.{ROW_ID}").alias("_kept"))
+    flagged = df.join(kept, df[ROW_ID] == kept["_kept"], "left")
+    return flagged.withColumn("_duplicate", F.col("ticket_id").isNotNull() & F.col("_kept").isNull()).drop("_kept")
 
-def with_reasons(cleaned: DataFrame) -> DataFrame:
-    """Add ``reasons``: the ticket-table constraints each row breaks, in report order.
 
-    Expects cleaned rows tagged by ``with_row_id``.
-    """
-    flagged = duplicate_flags(cleaned)
+def reasons_of(rows: DataFrame, duplicate: Column) -> Column:
+    """The ticket-table constraints that a row breaks, in report order."""
     checks = {
         "missing_ticket_id": _blank("ticket_id"),
-        "duplicate_ticket_id": F.col("_duplicate"),
+        "duplicate_ticket_id": duplicate,
         "missing_created_date": F.col("created_date").isNull(),
         "missing_category": _blank("category"),
         "missing_priority": _blank("priority"),
         "missing_team": _blank("assigned_team"),
         "missing_status": _blank("status"),
-        "too_long": _too_long(cleaned),
+        "too_long": _too_long(rows),
     }
-    reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in REASONS]))
-    return flagged.withColumn("reasons", reasons).drop("_duplicate")
+    return F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in REASONS]))
+
+
+def with_reasons(cleaned: DataFrame) -> DataFrame:
+    """Add ``reasons`` to cleaned rows that ``with_row_id`` has tagged."""
+    flagged = duplicate_flags(cleaned)
+    return flagged.withColumn("reasons", reasons_of(cleaned, F.col("_duplicate"))).drop("_duplicate")
 
 
 def clean_with_texts(raw: DataFrame, header_map: Mapping[str, str] | None = None) -> DataFrame:

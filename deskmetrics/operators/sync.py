@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.operators.cleaning import STORED_COLUMNS
 from deskmetrics.operators.filters import wall_clock
-from deskmetrics.operators.quality import VERSION_ORDER
+from deskmetrics.operators.versions import VERSION_ORDER
 
 
 def latest_versions(rows: DataFrame, columns: tuple[str, ...] = STORED_COLUMNS) -> DataFrame:

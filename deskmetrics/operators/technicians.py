@@ -36,7 +36,8 @@ PERFORMANCE_SCHEMA = T.StructType(
     ]
 )
 
-
+SLA_SCHEMA = f"{TECH} string, priority string, total bigint, within_sla bigint, compliance_pct double"
+DAILY_SCHEMA = f"{TECH} string, total_tickets bigint, active_days bigint, avg_daily_volume double"
 DETAIL_SCHEMA = (
     "technician_name string, team string, total_tickets bigint, resolved bigint, in_progress bigint, "
     "open bigint, resolution_rate_pct double, avg_resolution_hours double, median_resolution_hours double, "
@@ -117,7 +118,12 @@ def technician_mix(tickets: DataFrame) -> DataFrame:
 
 
 def technician_sla(tickets: DataFrame, policy=None) -> DataFrame:
-    """Per technician and non-null priority: resolved rows, those within SLA, and the share."""
+    """Per technician and non-null priority: resolved rows, those within SLA, and the share.
+
+    An input without a technician column gives an empty frame, here and in the daily volume.
+    """
+    if TECH not in tickets.columns:
+        return _empty(tickets, SLA_SCHEMA)
     agg = sla_compliance(tickets.where(F.col("priority").isNotNull()), policy, keys=[TECH], counted="*")
     return agg.select(
         TECH,
@@ -135,6 +141,8 @@ def technician_daily_volume(tickets: DataFrame) -> DataFrame:
     instead of a distinct count, which would duplicate every row through an
     Expand before the shuffle.
     """
+    if TECH not in tickets.columns:
+        return _empty(tickets, DAILY_SCHEMA)
     per_day = tickets.groupBy(TECH, F.to_date("created_date").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     agg = per_day.groupBy(TECH).agg(
         F.sum("_n").alias("total_tickets"),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import cleaning, quality
+from deskmetrics.operators import cleaning, quality, versions
 from deskmetrics.sources.files import load_tickets as load_tickets_from
 from deskmetrics.sources.tables import read_header_map, read_table, table_path
 
@@ -106,3 +106,23 @@ def load_tickets(
         status=status,
         header_map=read_header_map(spark, tables_dir),
     )
+
+
+def company_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets, resolution rate, mean hours and SLA share per customer company."""
+    return versions.company_volume(cleaned_exports(spark, tables_dir), read_table(spark, tables_dir, "sla_policy"))
+
+
+def export_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticket's versions across the export files, with the fields that changed."""
+    return versions.version_history(cleaned_exports(spark, tables_dir))
+
+
+def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets that an export shows open again after they were resolved or closed."""
+    return versions.reopened_tickets(cleaned_exports(spark, tables_dir))
+
+
+def repeat_problems(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Customers who reported the same problem again within ``days``."""
+    return versions.repeat_problems(cleaned_exports(spark, tables_dir), days)

@@ -397,6 +397,9 @@ _REASON_CHECKS = (
     ),
 )
 
+_KEPT_ORDER = (
+    "loaded_at", "source_file", "assigned_team", "assigned_technician", "status", "created_date", "category", "priority",
+)
 _VERSION_ORDER = (
     "loaded_at", "source_file", "call_number", "assigned_team", "assigned_technician", "status",
     "created_date", "resolved_date", "company_name", "category", "problem_type", "description",
@@ -406,7 +409,7 @@ _VERSION_ORDER = (
 CHECKED_EXPORTS = f"""{CLEANED_EXPORTS},
 ranked AS (
   SELECT *, ticket_id IS NOT NULL AND row_number() OVER (
-    PARTITION BY ticket_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _VERSION_ORDER)}) > 1 AS dup
+    PARTITION BY ticket_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _KEPT_ORDER)}) > 1 AS dup
   FROM cleaned
 ),
 checked AS (

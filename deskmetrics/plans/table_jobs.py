@@ -15,13 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import cleaning, metrics, quality, sync
+from deskmetrics.operators import cleaning, metrics, quality, sync, versions
 from deskmetrics.operators.cleaning import STORED_COLUMNS
 from deskmetrics.plans.export_reports import cleaned_exports, raw_exports
 from deskmetrics.plans.ticket_reports import DEFAULT_END, DEFAULT_START, cleaned_tickets, dashboard_rows, sla_policy
 from deskmetrics.session import fresh_path
 from deskmetrics.sources.sinks import read_csv_text, read_table_target, write_csv, write_table
-from deskmetrics.sources.tables import read_header_map
+from deskmetrics.sources.tables import read_header_map, read_table
 
 
 def write_tickets_to(spark: SparkSession, tickets: DataFrame, target: str, mode: str = "append") -> DataFrame:
@@ -175,3 +175,35 @@ def append_recent_tickets(
     appended = spark.read.parquet(staging)
     write_table(appended, target, "append")
     return appended
+
+
+def refresh_tickets(spark: SparkSession, cleaned: DataFrame, stored: DataFrame, target: str, rejects: str) -> DataFrame:
+    """Write the stored table anew with each ticket in its newest exported state; return it.
+
+    Newest rows that break a constraint, and rows without an id, go to the reject
+    table with their reasons and change nothing. ``target`` must not be where
+    ``stored`` is read from. A second run on the result gives the same table.
+    """
+    newest = versions.newest_versions(cleaned, STORED_COLUMNS[1:], keep_unnamed=True)
+    checked_path = fresh_path(spark, "newest_tickets")
+    write_table(newest.withColumn("reasons", quality.reasons_of(newest, F.lit(False))), checked_path, "fail")
+    checked = spark.read.parquet(checked_path)
+    faulty = checked.where(F.size("reasons") > 0).select("ticket_id", "source_file", "loaded_at", "reasons")
+    write_table(faulty, rejects, "replace")
+    accepted = checked.where(F.size("reasons") == 0).select(*STORED_COLUMNS)
+    untouched = stored.select(*STORED_COLUMNS).join(accepted.select("ticket_id"), "ticket_id", "left_anti")
+    write_table(accepted.unionByName(untouched), target, "replace")
+    return read_table_target(spark, target)
+
+
+def refresh_stored_tickets(
+    spark: SparkSession, tables_dir: str, target: str | None = None, rejects: str | None = None
+) -> DataFrame:
+    """The stored ticket table brought up to date from the exports, as a new table."""
+    return refresh_tickets(
+        spark,
+        cleaned_exports(spark, tables_dir),
+        read_table(spark, tables_dir, "desk_tickets"),
+        target or fresh_path(spark, "tickets"),
+        rejects or fresh_path(spark, "ticket_rejects"),
+    )

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.operators import cleaning, filters, metrics, quality, technicians
+from deskmetrics.operators import backlog, cleaning, filters, metrics, quality, technicians
 from deskmetrics.operators.stats import APPROX, EXACT
 from deskmetrics.sources.tables import read_table
 
@@ -269,3 +269,16 @@ def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, date range and column descriptions of the stored ticket table."""
     return quality.table_info(stored_tickets(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- open work
+
+
+def ticket_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open tickets at the end of each calendar day."""
+    return backlog.ticket_backlog_daily(cleaned_tickets(spark, tables_dir))
+
+
+def overdue_open_tickets(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Tickets that are still open past their SLA."""
+    return backlog.overdue_open_tickets(cleaned_tickets(spark, tables_dir), sla_policy(spark, tables_dir), as_of)

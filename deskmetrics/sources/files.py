@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +13,30 @@ from deskmetrics.config import CSV_NA_TOKENS
 from deskmetrics.operators.cleaning import clean_tickets
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under ``path``, grouped by their first line."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    # Reported paths are percent-encoded; a plus sign in them is a plus sign.
+    name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list(name)).alias("files")).collect()
+    return sorted(g["files"] for g in groups)
+
+
 def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read vendor CSV files with a header row into all-string columns.
 
     Quotes are doubled inside quoted fields, fields may hold line breaks
     (CR LF included), and a whole cell equal to a standard missing-value token
     becomes NULL. Surrounding white space is kept and numeric-looking ids stay
-    text. ``multiline`` parsing makes each file one split; turn it off for
-    large exports known to have no line breaks inside fields so that files are
-    split across tasks. In files whose records end in CR LF, the parser reads
-    a CR LF inside a quoted field as LF; files with LF record ends (as Spark
-    writes them) keep it.
+    text. Files may order their columns differently or lack some: values follow
+    their header, and an absent column is NULL. ``multiline`` parsing makes each
+    file one split; turn it off for large exports known to have no line breaks
+    inside fields so that files are split across tasks. In files whose records
+    end in CR LF, the parser reads a CR LF inside a quoted field as LF; files
+    with LF record ends (as Spark writes them) keep it.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("quote", '"')
@@ -36,8 +48,10 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
-        .csv(path)
     )
+    groups = _files_by_header(spark, path)
+    parts = [reader.csv(files) for files in groups] if len(groups) > 1 else [reader.csv(path)]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     tokens = list(CSV_NA_TOKENS)
     return raw.select(
         *[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns]

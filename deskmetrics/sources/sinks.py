@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.numeric import plain_text
+
 # Write modes and their Spark save modes.
 SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
@@ -56,10 +58,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "replace") -> int:
 
     Fields holding a comma, quote or line break are quoted with inner quotes
     doubled, NULL is an empty field and the empty string a quoted empty field,
-    white space is kept, and timestamps keep microseconds.
+    white space is kept, timestamps keep microseconds, and doubles have no exponent.
     """
     observation = Observation("csv_rows")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    plain = df.withColumns({c: plain_text(F.col(f"`{c}`")) for c, kind in df.dtypes if kind == "double"})
+    observed = plain.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
         observed.write.mode(save_mode(mode))
         .option("header", True)

@@ -15,6 +15,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -36,6 +37,7 @@ _M = "{%s}" % _NS["m"]
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _DATE_CODE = re.compile(r"(?<!\\)[ymdhs]", re.IGNORECASE)
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+CHUNK_ROWS = 10_000
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
@@ -131,40 +133,35 @@ def sheet_rows(content: bytes, limit: int | None = None) -> Iterator[list[str |
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
-        for content in pdf["content"]:
+        for path, content in zip(pdf["path"], pdf["content"]):
             first = next(sheet_rows(bytes(content), limit=1), [])
-            out.append([h for h in first if h is not None])
-        yield pd.DataFrame({"header": out})
+            yield pd.DataFrame({"path": [path], "header": [[h for h in first if h is not None]]})
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of the workbooks, handed on in frames of at most ``CHUNK_ROWS``."""
     for pdf in batches:
-        paths, numbers, cells = [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):
             rows = sheet_rows(bytes(content))
             header = next(rows, [])
-            for n, row in enumerate(rows, start=1):
-                if all(v is None for v in row):
-                    continue
-                paths.append(path)
-                numbers.append(n)
-                cells.append({h: (row[i] if i < len(row) else None) for i, h in enumerate(header) if h is not None})
-        yield pd.DataFrame({"source_path": paths, "sheet_row": numbers, "cells": cells})
+            filled = ((n, row) for n, row in enumerate(rows, start=1) if any(v is not None for v in row))
+            while chunk := list(islice(filled, CHUNK_ROWS)):
+                cells = [{h: (row[i] if i < len(row) else None) for i, h in enumerate(header) if h is not None} for _, row in chunk]
+                yield pd.DataFrame({"source_path": path, "sheet_row": [n for n, _ in chunk], "cells": cells})
 
 
-def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", columns: list[str] | None = None) -> DataFrame:
+def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.[xX][lL][sS][xX]", columns: list[str] | None = None) -> DataFrame:
     """All rows of the first sheet of every workbook under ``path``, as string columns.
 
     The first sheet row of each workbook is its header; columns are the union
-    of the headers in first-seen order unless ``columns`` is given. Every value
+    of the headers, by path and then position, unless ``columns`` is given. Every value
     is text (dates shown as ``yyyy-MM-dd[ HH:mm:ss]``); ``source_path`` and
     ``sheet_row`` say where each row came from.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
     if columns is None:
-        headers = files.select("content").mapInPandas(_headers, "header array<string>")
-        distinct = headers.distinct().collect()
+        headers = files.select("path", "content").mapInPandas(_headers, "path string, header array<string>")
+        distinct = headers.groupBy("header").agg(F.min("path").alias("path")).orderBy("path").collect()
         columns = list(dict.fromkeys(h for row in distinct for h in (row.header or [])))
     records = files.select("path", "content").mapInPandas(
         _records, "source_path string, sheet_row int, cells map<string,string>"

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskmetrics.operators import cleaning, metrics, sync, users
 from deskmetrics.operators.cleaning import STORED_COLUMNS
 from deskmetrics.operators.ordering import with_global_position
-from deskmetrics.operators.quality import VERSION_ORDER
+from deskmetrics.operators.versions import VERSION_ORDER
 
 BATCH = "batch_id"
 

@@ -1,4 +1,4 @@
-"""Operators on small hand-built frames: the five-ticket frame, a vendor export and edge cases."""
+"""Operators on small hand-built frames: two weeks of tickets, a vendor export and edge cases."""
 
 from __future__ import annotations
 
@@ -24,14 +24,17 @@ TICKET_SCHEMA = (
 
 
 @pytest.fixture()
-def five(spark):
-    """Five tickets, Monday 2024-01-15 to Friday, three resolved one day after creation."""
+def fortnight(spark):
+    """Eight tickets of two weeks, made up for these tests; four are resolved, one of them without hours."""
     rows = [
-        ("TKT-001", D(2024, 1, 15), D(2024, 1, 16), "Software", "Low", "Service Desk", "Resolved", 8.0),
-        ("TKT-002", D(2024, 1, 16), D(2024, 1, 17), "Hardware", "High", "Desktop Support", "Resolved", 4.5),
-        ("TKT-003", D(2024, 1, 17), D(2024, 1, 18), "Software", "Medium", "Service Desk", "Resolved", 12.0),
-        ("TKT-004", D(2024, 1, 18), None, "Network", "Critical", "Network Team", "In Progress", None),
-        ("TKT-005", D(2024, 1, 19), None, "Software", "Low", "Service Desk", "Open", None),
+        ("A-1", D(2023, 9, 5, 8), D(2023, 9, 5, 20), "Printing", "High", "Field Crew", "Resolved", 12.0),
+        ("A-2", D(2023, 9, 6), D(2023, 9, 6, 3), "Printing", "Critical", "Field Crew", "Resolved", 3.0),
+        ("A-3", D(2023, 9, 6), None, "Badges", "High", "Front Desk", "Open", None),
+        ("A-4", D(2023, 9, 12, 21), D(2023, 9, 13, 3), "Printing", "High", "Front Desk", "Resolved", 6.0),
+        ("A-5", D(2023, 9, 13), None, "Phones", "Low", "Field Crew", "In Progress", None),
+        ("A-6", D(2023, 9, 13), D(2023, 9, 15, 2), "Badges", "Low", "Front Desk", "Closed", 50.0),
+        ("A-7", D(2023, 9, 6), None, "Printing", "High", "Night Shift", "Open", None),
+        ("A-8", D(2023, 9, 15), None, "Phones", "Low", "Field Crew", "Resolved", None),
     ]
     return cleaning.clean_tickets(spark.createDataFrame(rows, TICKET_SCHEMA))
 
@@ -44,84 +47,53 @@ def tickets(spark, rows, schema=TICKET_SCHEMA):
     return cleaning.clean_tickets(spark.createDataFrame(rows, schema))
 
 
-# ---------------------------------------------------------------- the five-ticket frame
+# ---------------------------------------------------------------- two weeks of tickets
 
 
-def test_volumes(five):
-    cat = as_dict(metrics.volume_by_category(five), "category")
-    assert {k: (v["count"], v["percentage"]) for k, v in cat.items()} == {
-        "Software": (3, 60.0),
-        "Hardware": (1, 20.0),
-        "Network": (1, 20.0),
-    }
-    assert abs(sum(v["percentage"] for v in cat.values()) - 100) <= 0.1
-    pri = as_dict(metrics.volume_by_priority(five), "priority")
-    assert {k: (v["count"], v["percentage"]) for k, v in pri.items()} == {
-        "Low": (2, 40.0),
-        "High": (1, 20.0),
-        "Medium": (1, 20.0),
-        "Critical": (1, 20.0),
-    }
-    status = as_dict(metrics.volume_by_status(five), "status")
-    assert sum(v["count"] for v in status.values()) == 5
-    assert status["Resolved"]["percentage"] == 60.0
+def shares(df, key):
+    return {r[key]: (r["count"], r["percentage"]) for r in df.collect()}
 
 
-def test_resolution_by_priority(five):
-    res = as_dict(metrics.resolution_by_priority(five), "priority")
-    assert {k: (v["avg_hours"], v["count"], v["within_sla_pct"]) for k, v in res.items()} == {
-        "High": (4.5, 1, 100.0),
-        "Low": (8.0, 1, 100.0),
-        "Medium": (12.0, 1, 100.0),
+def test_volumes(fortnight):
+    assert shares(metrics.volume_by_category(fortnight), "category") == {"Printing": (4, 50.0), "Badges": (2, 25.0), "Phones": (2, 25.0)}
+    assert shares(metrics.volume_by_priority(fortnight), "priority") == {"High": (4, 50.0), "Low": (3, 37.5), "Critical": (1, 12.5)}
+    assert shares(metrics.volume_by_status(fortnight), "status") == {
+        "Resolved": (4, 50.0), "Open": (2, 25.0), "In Progress": (1, 12.5), "Closed": (1, 12.5),
     }
-    assert res["High"]["sla_threshold"] == 8
 
 
-def test_weekly_trend(five):
-    assert [tuple(r) for r in metrics.trend_weekly(five).collect()] == [("2024-01-15/2024-01-21", 5)]
+def test_resolution_by_priority(fortnight):
+    got = {r.priority: (r.avg_hours, r.median_hours, r["count"], r.sla_threshold, r.within_sla_pct)
+           for r in metrics.resolution_by_priority(fortnight).collect()}
+    assert got == {"High": (9.0, 9.0, 2, 8, 50.0), "Critical": (3.0, 3.0, 1, 4, 100.0)}
 
 
-def test_team_performance(five):
-    got = as_dict(metrics.team_performance(five), "assigned_team")
-    cols = ["total_tickets", "resolved_count", "resolution_rate_pct", "avg_resolution_hours", "median_resolution_hours"]
-    assert {k: tuple(v[c] for c in cols) for k, v in got.items()} == {
-        "Service Desk": (3, 2, 66.7, 10.0, 10.0),
-        "Desktop Support": (1, 1, 100.0, 4.5, 4.5),
-        "Network Team": (1, 0, None, None, None),
+def test_weekly_trend(fortnight):
+    assert {tuple(r) for r in metrics.trend_weekly(fortnight).collect()} == {
+        ("2023-09-04/2023-09-10", 4), ("2023-09-11/2023-09-17", 4),
     }
 
 
-def test_no_technician_column_gives_empty_typed_results(five):
-    perf = technicians.technician_performance(five)
-    assert perf.count() == 0
-    assert perf.columns[0] == "assigned_technician"
-    assert technicians.technician_detail(five).count() == 0
-    assert cleaning.ticket_listing(five).columns == [
-        "ticket_id", "created_date", "resolved_date", "category", "priority", "assigned_team", "status",
-        "resolution_time_hours",
-    ]
+def test_team_performance(fortnight):
+    assert {tuple(r) for r in metrics.team_performance(fortnight).collect()} == {
+        ("Field Crew", 4, 3, 75.0, 7.5, 7.5),
+        ("Front Desk", 3, 1, 33.3, 6.0, 6.0),
+        ("Night Shift", 1, 0, None, None, None),
+    }
 
 
-def test_summary_stats(five):
-    s = metrics.summary_stats(five).first().asDict()
-    assert s == {
-        "total_tickets": 5,
-        "resolved_tickets": 3,
-        "open_tickets": 1,
-        "in_progress_tickets": 1,
-        "resolution_rate_pct": 60.0,
-        "avg_resolution_hours": 8.17,
-        "median_resolution_hours": 8.0,
-        "date_range_start": "2024-01-15",
-        "date_range_end": "2024-01-19",
-        "top_category": "Software",
-        "busiest_day": "Friday",
-    }
-    long = metrics.summary_long(metrics.summary_stats(five)).collect()
+def test_no_technician_column_gives_empty_typed_results(fortnight):
+    for report in ("technician_performance", "technician_detail", "technician_mix", "technician_sla", "technician_daily_volume"):
+        assert getattr(technicians, report)(fortnight).count() == 0
+    assert cleaning.ticket_listing(fortnight).columns == [c for c in cleaning.BASE_COLUMNS if c != "assigned_technician"]
+
+
+def test_summary_stats(fortnight):
+    summary = metrics.summary_stats(fortnight)
+    assert tuple(summary.first()) == (8, 4, 2, 1, 50.0, 7.0, 6.0, "2023-09-05", "2023-09-15", "Printing", "Wednesday")
+    long = metrics.summary_long(summary).collect()
     assert [r.position for r in long] == list(range(1, 12))
-    assert (long[0].metric, long[0].value) == ("Total Tickets", "5")
-    assert (long[4].metric, long[4].value) == ("Resolution Rate Pct", "60.0")
-    assert long[5].value == "8.17"
+    assert [(r.metric, r.value) for r in long[4:6]] == [("Resolution Rate Pct", "50.0"), ("Avg Resolution Hours", "7.0")]
 
 
 # ---------------------------------------------------------------- a vendor export

@@ -7,6 +7,7 @@ import zipfile
 
 from deskmetrics.operators import technicians
 from deskmetrics.plans import ticket_reports
+from deskmetrics.sources.files import load_tickets, scan_csv
 from deskmetrics.sources.workbooks import scan_workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -53,7 +54,7 @@ def test_workbook_folder_reads_first_sheet_as_text(spark, tmp_path):
     second = '<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2" t="s"><v>1</v></c></row>'
     (tmp_path / "two.XLSX").write_bytes(workbook(second, ["Dispatch No.", "DISP-2"]))
     (tmp_path / "notes.txt").write_text("not a workbook")
-    df = scan_workbooks(spark, str(tmp_path), glob="*.[xX][lL][sS][xX]")
+    df = scan_workbooks(spark, str(tmp_path))
     assert df.columns[:3] == ["Dispatch No.", "Date", "RESPONSETIME"]
     got = sorted((r["Dispatch No."], r["Date"], r["RESPONSETIME"]) for r in df.collect())
     assert got == [("1001", None, "TRUE"), ("DISP-1", "2024-01-15 12:00:00", " 24 "), ("DISP-2", None, None)]
@@ -84,3 +85,23 @@ def test_technician_detail_agrees_with_its_parts(spark, odd):
     one = next(iter(detail))
     assert [r.technician_name for r in technicians.technician_detail(t, policy, name=one).collect()] == [one]
     assert technicians.technician_detail(t, policy, name="Nobody At All").count() == 0
+
+
+def test_csv_values_follow_their_header(spark, tmp_path):
+    folder = tmp_path / "vendor + exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text("Status,Date\nOpen,2024-01-02\n")
+    (folder / "b.csv").write_text('Date,Status,Problem\n2024-01-03,Closed,"two\nlines"\n')
+    (folder / "c.csv").write_text("Status,Date\nResolved,2024-01-04\n")
+    got = scan_csv(spark, str(folder))
+    assert got.columns == ["Status", "Date", "Problem"]
+    assert {tuple(r) for r in got.collect()} == {
+        ("Open", "2024-01-02", None), ("Closed", "2024-01-03", "two\nlines"), ("Resolved", "2024-01-04", None),
+    }
+
+
+def test_loader_reads_workbooks_with_upper_case_suffix(spark, tmp_path):
+    sheet = '<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2" t="s"><v>1</v></c></row>'
+    (tmp_path / "B.XLSX").write_bytes(workbook(sheet, ["Dispatch No.", "W-5"]))
+    loaded = load_tickets(spark, str(tmp_path / "B.XLSX"), header_map={"Dispatch No.": "ticket_id"})
+    assert [r.ticket_id for r in loaded.collect()] == ["W-5"]

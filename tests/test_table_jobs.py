@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import metrics, quality
+from deskmetrics.operators import metrics
 from deskmetrics.operators.cleaning import STORED_COLUMNS
+from deskmetrics.operators.versions import VERSION_ORDER
 from deskmetrics.plans import export_reports, table_jobs, ticket_reports
 from deskmetrics.plans import reference_sql as ref
 from deskmetrics.plans.sql_jobs import sql_query
@@ -113,7 +114,7 @@ def test_append_recent_tickets_appends_missing_ids_once(spark, sf001, scratch):
     con = duck_connection(sf001)
     expected = duck_rows(con, f"""WITH {ref.CLEANED_EXPORTS},
       ranked AS (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY
-        {", ".join(f"{c} DESC NULLS LAST" for c in quality.VERSION_ORDER)}) AS rn
+        {", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER)}) AS rn
         FROM cleaned WHERE ticket_id IS NOT NULL
           AND created_date >= TIMESTAMP '{as_of}' - INTERVAL 30 DAY
           AND ticket_id NOT IN (SELECT ticket_id FROM desk_tickets))
