@@ -3,9 +3,10 @@
 Documents are compared by their sets of five-word shingles. Documents with the same set
 are one node from the start. Nodes whose signatures agree in a band share a bucket; each
 is compared with a few leaders and linked to those with which the exact similarity of
-their sets reaches the threshold. Where a bucket then still holds several classes, its
-nodes are compared with leaders of other classes in further turns. So a turn costs at most
-two comparisons for each node of a bucket, not the square of their number.
+their sets reaches the threshold. This joins most copies at two comparisons for each node
+of a bucket, not the square of their number. Where a bucket then still holds several
+classes, an exact search goes over its nodes: two similar sets share one of their rarest
+shingles, so texts that only have a common template in common do not meet.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from deskmetrics.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
+RANK_BITS = 20
 BANDS, ROWS = 16, 4
 """Pairs with a similarity of 0.8 share at least one of 16 bands of 4 coordinates in 9,998 of 10,000 cases."""
 
@@ -155,13 +157,80 @@ def _linked(compared: DataFrame, sets: DataFrame) -> DataFrame:
     return similar.select(F.least("a_label", "label").alias("a"), F.greatest("a_label", "label").alias("b")).distinct().checkpoint()
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (``node``, ``label``) after those that ``links`` connect have become one."""
+    merged = components(links)
+    moved = labels.join(merged.select(F.col("node").alias("label"), F.col("label").alias("new")), "label", "left").select("node", F.coalesce("new", "label").alias("label"))
+    return moved.unionByName(merged.join(labels, "node", "left_anti")).checkpoint()
+
+
+def _shingle_ranks(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each of 2**RANK_BITS slots occur in ``sets``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(s.as_buffer(), np.uint32) for s in batch.column("shingles")]
+            slots, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *found]) >> np.uint32(32 - RANK_BITS), return_counts=True)
+            yield pa.record_batch([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    ranks = np.zeros(1 << RANK_BITS, np.int64)
+    ranks[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return ranks
+
+
+def _rare_shingles(sets: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """The rarest shingles of each set, one a row, with their place ``at`` in the order from rare to frequent.
+
+    A set of n shingles has at least SIMILARITY * n in common with a similar one, so the
+    first they share is among the others and one more.
+    """
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, found, places = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+            for i, shingles in enumerate(batch.column("shingles")):
+                own = np.frombuffer(shingles.as_buffer(), np.uint32)
+                kept = len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-6)) + 1
+                found.append(own[np.lexsort((own, ranks[own >> np.uint32(32 - RANK_BITS)]))[:kept]])
+                owners.append(np.full(len(found[-1]), i))
+                places.append(np.arange(len(found[-1])))
+            rows = batch.select(["node", "size", "label"]).take(pa.array(np.concatenate(owners)))
+            yield pa.record_batch([*rows.columns, pa.array(np.concatenate(found).view(np.int32)), pa.array(np.concatenate(places).astype(np.int32))], ["node", "size", "label", "shingle", "at"])
+
+    return sets.select("node", "size", "label", "shingles").mapInArrow(rare, "node long, size int, label long, shingle int, at int")
+
+
+def _all_compared(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of nodes that can be similar, of different classes, from buckets with several classes.
+
+    Columns are those of ``_compared``. Of each pair the smaller set is ``node``. It has
+    more than SIMILARITY of its shingles in common with the larger, so fewer of its rare
+    ones are needed. Nodes of a shingle's largest class are only compared with the others.
+    """
+    mixed = buckets.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    nodes = buckets.join(mixed, "band", "left_semi").select("node", "size", "label").distinct()
+    nodes = nodes.join(sets, "node").checkpoint()
+    rare = _rare_shingles(nodes, _shingle_ranks(nodes)).checkpoint()
+    largest = rare.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    rare = rare.join(largest.select("shingle", "main"), "shingle").withColumn("in_main", F.expr("label = main")).drop("main").checkpoint()
+    share = 2 * SIMILARITY / (1 + SIMILARITY)
+    small = rare.where(F.col("at") <= F.col("size") * (1 - share) + 1e-6)
+    large = rare.select("shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("label").alias("a_label"), F.col("at").alias("a_at"), F.col("in_main").alias("a_in_main"))
+    common = (F.col("size") + F.col("a_size")) * (share / 2) - 1e-6
+    fits = (F.struct("size", "node") < F.struct("a_size", "a")) & (F.col("label") != F.col("a_label")) & (F.col("size") - F.col("at") >= common) & (F.col("a_size") - F.col("a_at") >= common)
+    pairs = lambda left, right: left.join(right, "shingle").where(fits).select("a", "a_size", "a_label", "node", "size", "label")
+    return pairs(small.where("not in_main"), large).unionByName(pairs(small.where("in_main"), large.where("not a_in_main")))
+
+
 def duplicate_classes(docs: DataFrame, turns: int = 2) -> DataFrame:
     """``doc_id``, ``text_hash``, ``class_id`` and ``is_first`` of every row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. One row of each class
     is its first, the one with the smallest ``doc_id`` (nulls last), and gives the class
-    its id. Repeated rows are of one class. A text without words is like no other. Buckets
-    are searched in up to ``turns`` turns, fewer if one links no more.
+    its id. Repeated rows are of one class. A text without words is like no other. Up to
+    ``turns`` turns with leaders, fewer if one links no more, come before the exact search;
+    their number changes the time it takes, not the classes.
     """
     checkpoint_base(docs.sparkSession)
     printed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text")).alias("found"))
@@ -178,9 +247,8 @@ def duplicate_classes(docs: DataFrame, turns: int = 2) -> DataFrame:
         links = _linked(_compared(labelled(buckets), turn), sets)
         if links.isEmpty():
             break
-        merged = components(links)
-        moved = labels.join(merged.select(F.col("node").alias("label"), F.col("label").alias("new")), "label", "left").select("node", F.coalesce("new", "label").alias("label"))
-        labels = moved.unionByName(merged.join(labels, "node", "left_anti")).checkpoint()
+        labels = _merged(labels, links)
+    labels = _merged(labels, _linked(_all_compared(labelled(buckets).checkpoint(), sets), sets))
     labelled = labelled(nodes.select("node", "first")).checkpoint()
     classes = labelled.join(labelled.groupBy("label").agg(F.min("first").alias("class")), "label").select("node", "class").checkpoint()
     alone = F.col("class").isNull()

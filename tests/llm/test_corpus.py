@@ -29,6 +29,14 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_pages_of_one_template(spark):
+    # The pages are made up for this test: the two of a pair have a similarity of 0.82, all others one of 0.75.
+    template, pairs = passage(6, 261), 150
+    pages = [(2 * i + k, " ".join(template + passage(1000 + i, 13) + passage(2000 + 2 * i + k, 30))) for i in range(pairs) for k in (0, 1)]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"]) for r in found) == [(i, i - i % 2) for i in range(2 * pairs)]
+
+
 def test_contamination_needs_a_whole_window(spark):
     item = passage(3, 30)
     benchmark = spark.createDataFrame([(10, " ".join(item)), (9, "Short one."), (8, None), (7, "")], "item_id long, text string")
