@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.sources.tables import read_table
 
-TURNS = 64
-"""Turns of a part. Longer dialogues give several rows per view, so that no task gathers one that has no bound."""
+TURNS = 1_024
+"""Turns of a part, far more than ordinary chats have. Longer dialogues give several rows per view, so that no task gathers one that has no bound."""
 
 END = "<|end|>\n"
 
@@ -42,21 +42,25 @@ def _render(turns: Column, speaker: Column) -> Column:
 
 
 def chat_views(turns: DataFrame, part_turns: int = TURNS) -> DataFrame:
-    """``conv_id``, ``assistant``, ``part``, ``text`` and ``trained`` for each participant of each conversation.
+    """``conv_id``, ``assistant``, ``part``, ``text`` and ``trained`` for each participant of each part of a conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``; other columns
     are not read. ``trained`` has the spans of ``text``, in characters, that the assistant
     wrote, each with its end mark. The speaker ``system`` sets the scene and gets no view.
     Turns are in order of number, then speaker and text; repeated rows stay. Part n holds
-    the turns numbered from n times ``part_turns`` on. A null speaker is called
+    the turns numbered from n times ``part_turns`` on (part 0 also negative ones), after the system's turns of all
+    earlier parts; who is silent in it gets no view of it. A null speaker is called
     ``unknown``, a null text is empty, a null turn counts as 0, and turns without a
     conversation make up one of their own.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(0))
-    known = turns.select("conv_id", F.floor(turn / part_turns).alias("part"), F.struct(turn.alias("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
-    parts = known.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("turns"))
-    people = known.where("said.speaker != 'system'").select(F.col("conv_id").alias("talk"), F.col("said.speaker").alias("assistant")).distinct()
-    views = parts.join(people, parts["conv_id"].eqNullSafe(people["talk"]))
+    known = turns.select("conv_id", F.floor(F.greatest(turn, F.lit(0)) / part_turns).alias("part"), F.struct(turn.alias("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
+    scenes = known.where("said.speaker = 'system'").select(F.col("conv_id").alias("talk"), F.col("part").alias("since"), "said")
+    later = known.select("conv_id", "part").where("part > 0").distinct()
+    repeated = later.join(scenes, F.col("conv_id").eqNullSafe(F.col("talk")) & (F.col("since") < F.col("part"))).select("conv_id", "part", "said")
+    parts = known.unionByName(repeated).groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("turns"))
+    people = known.where("said.speaker != 'system'").select(F.col("conv_id").alias("talk"), F.col("part").alias("talk_part"), F.col("said.speaker").alias("assistant")).distinct()
+    views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("talk")) & (F.col("part") == F.col("talk_part")))
     return views.select("conv_id", "assistant", "part", _render(F.col("turns"), F.col("assistant")).alias("view")).select("conv_id", "assistant", "part", "view.text", "view.trained")
 
 

@@ -67,3 +67,14 @@ def test_chat_views_mask_the_others(spark):
     assert set(found) == {"al", "bo", "unknown"}
     assert found["bo"]["text"] == "<|system|>\nBe kind<|end|>\n<|user name=al|>\nHello<|end|>\n<|assistant|>\nHi Al<|end|>\n"
     assert [found["bo"]["text"][s["start"] : s["end"]] for s in found["bo"]["trained"]] == ["Hi Al<|end|>\n"]
+
+
+def test_long_chats_stay_whole_and_parts_keep_the_scene(spark):
+    # The dialogue is made up for this test.
+    said = [(1, 0, "system", "Be kind"), (1, 1, "cy", "Bye")] + [(1, i, ("al", "bo")[i % 2], f"Line {i}") for i in range(2, 200)]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    whole = {r["assistant"]: r for r in chat_views.chat_views(turns).collect()}
+    assert {name: (r["part"], len(r["trained"])) for name, r in whole.items()} == {"al": (0, 99), "bo": (0, 99), "cy": (0, 1)}
+    parts = chat_views.chat_views(turns, part_turns=100).collect()
+    assert sorted((r["assistant"], r["part"]) for r in parts) == [("al", 0), ("al", 1), ("bo", 0), ("bo", 1), ("cy", 0)]
+    assert all(r["text"].startswith("<|system|>\nBe kind<|end|>\n") and r["text"].count("Be kind") == 1 and r["trained"] for r in parts)
