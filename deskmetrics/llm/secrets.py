@@ -26,6 +26,7 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SEPARATORS = tuple("+/_=-")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 WINDOW = 20
@@ -72,6 +73,26 @@ def random_stretches(string: str, least: float, window: int = WINDOW) -> list[tu
     return found
 
 
+def _random_strings(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where the run of token characters from ``start`` to ``end`` looks random and is no allowed string."""
+    run = text[start:end]
+    if len(run) < WINDOW or ALLOWED.fullmatch(run):
+        return []
+    least = next(bits for kind, bits in CLASSES if kind.fullmatch(run))
+    return [(start + a, start + b) for a, b in random_stretches(run, least)]
+
+
+def _between(text: str, start: int, end: int, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The parts of a run outside ``known`` secrets, less a separator at each joint."""
+    at = start
+    for a, b, _ in [*sorted(k for k in known if k[0] < end and start < k[1]), (end, end, "")]:
+        low = at + (at > start and text[at : at + 1] in SEPARATORS)
+        high = a - (a < end and text[a - 1 : a] in SEPARATORS)
+        if low < high:
+            yield low, high
+        at = max(at, b)
+
+
 def find_secrets(text: str, long_runs: bool = True) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret in a text, in order. ``long_runs``: it has 20 token characters on end."""
     found = []
@@ -83,13 +104,12 @@ def find_secrets(text: str, long_runs: bool = True) -> list[tuple[int, int, str]
         found += [(*m.span(), "hex") for m in HEX.finditer(text)]
         known = list(found)
         for m in CANDIDATE.finditer(text):
-            if ALLOWED.fullmatch(m[0]):
-                continue
-            least = next(bits for kind, bits in CLASSES if kind.fullmatch(m[0]))
-            for a, b in random_stretches(m[0], least):
-                a, b = a + m.start(), b + m.start()
-                if not any(x < b and a < y for x, y, _ in known):
-                    found.append((a, b, "entropy"))
+            strings = _random_strings(text, *m.span())
+            apart = [(a, b) for a, b in strings if not any(x < b and a < y for x, y, _ in known)]
+            if len(apart) < len(strings):  # windows across a joint say nothing about the string beside a known secret
+                beside = [s for part in _between(text, *m.span(), known) for s in _random_strings(text, *part)]
+                apart += [(a, b) for a, b in beside if not any(x <= a and b <= y for x, y in apart)]
+            found += [(a, b, "entropy") for a, b in apart]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
