@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.shipping import ship_package
@@ -27,19 +27,23 @@ UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def sample_texts(examples: DataFrame, texts: int = 128, chars: int = 1_024, languages: int = 100) -> dict[str, bytes]:
+def sample_texts(examples: DataFrame, texts: int = 128, chars: int = 1_024, total: int = 13_107_200) -> dict[str, bytes]:
     """A bounded sample of each language: up to ``texts`` texts, of each up to ``chars`` characters.
 
     ``examples`` has ``text`` and ``lang``; rows with a null in either teach nothing.
     The texts with the smallest hash in each of ``texts`` slots are taken, so copies
-    count once and the choice does not depend on row order. Of more than ``languages``
-    languages, those with the most examples are learned. The most frequent comes first.
+    count once and the choice does not depend on row order. Every language is learned: if
+    they are so many that their samples could exceed ``total`` characters, each gets an
+    equal share, of fewer texts and at last of shorter ones. The most frequent comes first.
     """
     hashed = examples.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, chars).alias("text"))
     slots = hashed.groupBy("lang", F.pmod("h", F.lit(texts)).alias("slot")).agg(F.min("h").alias("h"), F.count("*").alias("n"))
-    frequent = slots.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(languages).collect()
-    chosen = slots.where(F.col("lang").isin([r["lang"] for r in frequent])).select("lang", "h") if frequent else slots.select("lang", "h").limit(0)
-    rows = hashed.join(chosen, ["lang", "h"], "left_semi").dropDuplicates(["lang", "h"]).collect()
+    frequent = slots.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").collect()
+    share = max(total // max(len(frequent), 1), 1)
+    chosen = slots.select("lang", "h")
+    if share < texts * chars:
+        chosen = chosen.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("place") <= max(share // chars, 1))
+    rows = hashed.withColumn("text", F.substring("text", 1, min(chars, share))).join(chosen, ["lang", "h"], "left_semi").dropDuplicates(["lang", "h"]).collect()
     parts: dict[str, list[tuple[int, str]]] = {r["lang"]: [] for r in frequent}
     for r in rows:
         parts[r["lang"]].append((r["h"], r["text"]))
