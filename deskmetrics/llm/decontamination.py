@@ -54,7 +54,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                 types = (pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["item", "words", "shingles"])
 
-    texts = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
+    texts = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
     found = texts.mapInArrow(windows, "item string, words array<string>, shingles array<long>")
     return found.groupBy("words", "shingles").agg(F.collect_set("item").alias("items"))
 
@@ -128,7 +128,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = 20)
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
     columns are not read. Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words
     inside windows of items), ``items`` (their ids as strings, sorted) and ``contaminated``:
-    at least one word in ``one_in`` is hit. Null texts have no words; repeated rows stay.
+    at least one word in ``one_in`` is hit. Items without an id count as hits, but ``items``
+    can't name them. Null texts have no words; repeated rows stay.
     """
     checkpoint_base(docs.sparkSession)
     windows, widths = rarest_shingles(benchmark_windows(benchmark).checkpoint(), docs)

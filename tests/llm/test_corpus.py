@@ -47,6 +47,14 @@ def test_contamination_needs_a_whole_window(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_items_without_id_count(spark):
+    item = " ".join(passage(8, 20))
+    benchmark = spark.createDataFrame([(None, item), (4, "Short one.")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item), (2, f"{item} short one")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["items"], r["contaminated"]) for r in decontamination.find_contamination(docs, benchmark).collect()}
+    assert found == {1: (20, [], True), 2: (22, ["4"], True)}
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.integers(-3, 4, (60, 4))
