@@ -62,7 +62,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     linked = up.join(above, ["depth", "up_left", "up_right"], "left").select("id", "parent", "conv_id", "depth", "parent_conv_id", "n_convs", "words").checkpoint()
     children = linked.where("parent is not null").groupBy(F.col("parent").alias("id")).agg(F.count("*").alias("n_children"))
     linked = linked.join(children, "id", "left").withColumn("n_children", F.coalesce("n_children", zero)).checkpoint()
-    sums = subtree_sums(linked.select("id", "parent", (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens")), ["n_leaves", "saved_tokens"])
+    sums = subtree_sums(linked.select("id", "parent", "depth", (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens")), ["n_leaves", "saved_tokens"])
     tree = linked.join(sums, "id").select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
     last = begun.groupBy("conv_id").agg(F.max(F.struct(*KEY)).alias("end"))
     last = ids.join(last, "conv_id", "left").select("conv_id", *(F.coalesce(f"end.{k}", zero).alias(k) for k in KEY))
