@@ -7,7 +7,6 @@ the runner-up is nearly as small, the answer is marked as not reliable.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +23,6 @@ BLOCK_BYTES = 4_096
 """Texts are compressed in blocks of this size, so that the dictionary counts throughout a long text."""
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def sample_texts(examples: DataFrame, texts: int = 128, chars: int = 1_024, total: int = 13_107_200) -> dict[str, bytes]:
@@ -63,7 +61,7 @@ class Compressors:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The language and the share by which its size is below the runner-up's."""
-        if not text or not self.each or not _LETTER.search(text):
+        if not text or not self.each or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data = text.lower().encode()
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

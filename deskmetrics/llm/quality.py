@@ -15,7 +15,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +80,10 @@ def classify(featured: DataFrame, examples: DataFrame) -> DataFrame:
         return featured.withColumn("evidence", F.lit(float(next(iter(counts), 0.5))))
     training = known.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
     model = LogisticRegression(maxIter=25, regParam=1e-3).fit(training)
-    scored = model.transform(featured.withColumn("features", array_to_vector("features")))
-    return scored.withColumn("evidence", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
+    # A plain expression: the fitted model itself refers to the session, which can't always be sent to tasks.
+    weights = model.coefficients.toArray().tolist()
+    odds = sum((F.col("features")[i] * w for i, w in enumerate(weights)), F.lit(float(model.intercept)))
+    return featured.withColumn("evidence", 1 / (1 + F.exp(-odds)))
 
 
 def strength(groups: DataFrame) -> float:
