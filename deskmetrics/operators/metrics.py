@@ -333,3 +333,25 @@ def sla_breach_listing(tickets: DataFrame, policy=None) -> DataFrame:
         THRESHOLD,
         (F.col(HOURS) - bound).alias("hours_over"),
     )
+
+
+CUBE_COLUMNS = {"category": "by_category", "priority": "by_priority", "assigned_team": "by_team"}
+
+
+def volume_cube(tickets: DataFrame, policy=None) -> DataFrame:
+    """Tickets, resolved ones and those within SLA for every combination of category, priority and team.
+
+    Every subset of the three columns gives its subtotals, down to the grand total. The
+    ``by_`` columns tell a subtotal (false, the column is NULL) from tickets without a
+    label. Rows are counted once per combination first, and only these counts are grouped
+    by all eight subsets.
+    """
+    within = is_resolved() & within_sla(F.col(HOURS), F.col(THRESHOLD))
+    counts = with_sla_threshold(tickets, policy).groupBy(*CUBE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("total_tickets"), F.count_if(is_resolved()).alias("resolved_count"), F.count_if(within).alias("within_sla")
+    )
+    totals = counts.cube(*CUBE_COLUMNS).agg(
+        *((F.grouping(c) == 0).alias(by) for c, by in CUBE_COLUMNS.items()),
+        *(F.sum(c).alias(c) for c in ("total_tickets", "resolved_count", "within_sla")),
+    )
+    return totals.where("total_tickets > 0").select(*CUBE_COLUMNS.values(), *CUBE_COLUMNS, "total_tickets", "resolved_count", "within_sla")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskmetrics.config import COLUMN_MAX_LENGTHS, VENDOR_HEADER_MAP
 from deskmetrics.functions.text import strip_ws
 from deskmetrics.operators.cleaning import clean_tickets, mapped_names
+from deskmetrics.session import checkpoint_base
 
 # Validation reasons, in the order they are reported.
 REASONS = (
@@ -144,6 +145,18 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+def with_fixed_row_id(df: DataFrame) -> DataFrame:
+    """Rows tagged with an id wherever they come from; rows that already carry one keep it.
+
+    After a shuffle rows can arrive in another order each time they are computed, so the
+    tagged rows are written to the shared checkpoint folder and read from there.
+    """
+    if ROW_ID in df.columns:
+        return df
+    checkpoint_base(df.sparkSession)
+    return with_row_id(df).checkpoint()
+
+
 # What rows sharing a ticket id are compared by: load time, file, then the checked labels and
 # dates, so that the reasons reported don't depend on row order. Long texts stay out of it.
 KEPT_ORDER = ("loaded_at", "source_file", "assigned_team", "assigned_technician", "status", "created_date", "category", "priority")
@@ -198,7 +211,7 @@ def clean_with_texts(raw: DataFrame, header_map: Mapping[str, str] | None = None
 
 def validate_tickets(cleaned: DataFrame) -> DataFrame:
     """Every cleaned row that breaks a constraint, with all of its reasons."""
-    checked = with_reasons(cleaned if ROW_ID in cleaned.columns else with_row_id(cleaned))
+    checked = with_reasons(with_fixed_row_id(cleaned))
     return checked.where(F.size("reasons") > 0).select("ticket_id", "source_file", "loaded_at", "reasons")
 
 

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import cleaning, quality, versions
+from deskmetrics.operators import cleaning, customers, quality, search, versions
+from deskmetrics.session import fresh_path
 from deskmetrics.sources.files import load_tickets as load_tickets_from
 from deskmetrics.sources.tables import read_header_map, read_table, table_path
 
@@ -126,3 +127,22 @@ def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_problems(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Customers who reported the same problem again within ``days``."""
     return versions.repeat_problems(cleaned_exports(spark, tables_dir), days)
+
+
+def tickets_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticket's state at the end of every month, from its export versions."""
+    return versions.tickets_as_of(cleaned_exports(spark, tables_dir))
+
+
+def search_problem_texts(spark: SparkSession, tables_dir: str, words: str = "vpn drops home office", k: int = 20) -> DataFrame:
+    """The ``k`` tickets whose description matches ``words`` best."""
+    return search.search_problem_texts(cleaned_exports(spark, tables_dir), words, k)
+
+
+def distinct_customers(
+    spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (1, 7, 30, 365), summaries: str | None = None
+) -> DataFrame:
+    """Different customers over ranges of days, answered from daily summaries stored in the folder ``summaries``."""
+    stored = summaries or fresh_path(spark, "customer_summaries")
+    customers.customer_summaries(cleaned_exports(spark, tables_dir)).write.mode("overwrite").parquet(stored)
+    return customers.distinct_customers(spark.read.parquet(stored), lengths)

@@ -15,11 +15,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import cleaning, metrics, quality, sync, versions
+from deskmetrics.operators import cleaning, daily_metrics, metrics, quality, sync, versions
 from deskmetrics.operators.cleaning import STORED_COLUMNS
 from deskmetrics.plans.export_reports import cleaned_exports, raw_exports
 from deskmetrics.plans.ticket_reports import DEFAULT_END, DEFAULT_START, cleaned_tickets, dashboard_rows, sla_policy
-from deskmetrics.session import fresh_path
+from deskmetrics.session import checkpoint_base, fresh_path
 from deskmetrics.sources.sinks import read_csv_text, read_table_target, write_csv, write_table
 from deskmetrics.sources.tables import read_header_map, read_table
 
@@ -59,11 +59,11 @@ def reload_with_rejects(spark: SparkSession, cleaned: DataFrame, target: str, re
     """Overwrite the ticket table with rows that pass validation; write the others with reasons.
 
     The checked rows are cached (memory, spilling to disk) so that both outputs
-    come from one validation pass. Tag ``cleaned`` with ``quality.with_row_id``
-    at its scan when it is spread by a shuffle, so that a recomputed partition
-    reproduces the tie-breaking ids. Returns the reject table.
+    come from one validation pass. If ``cleaned`` was not tagged with ``quality.with_row_id``
+    at its scan, the tagged rows are checkpointed first, as a shuffle can change their
+    order. Returns the reject table.
     """
-    checked = quality.with_reasons(quality.with_row_id(cleaned)).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = quality.with_reasons(quality.with_fixed_row_id(cleaned)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = checked.where(F.size("reasons") == 0).drop("reasons", quality.ROW_ID)
         bad = checked.where(F.size("reasons") > 0).select("ticket_id", "source_file", "loaded_at", "reasons")
@@ -207,3 +207,25 @@ def refresh_stored_tickets(
         target or fresh_path(spark, "tickets"),
         rejects or fresh_path(spark, "ticket_rejects"),
     )
+
+
+DAILY_SCHEMA = "total_tickets bigint, resolved_count bigint, within_sla bigint, period string"
+
+
+def refresh_daily_table(
+    spark: SparkSession, cleaned: DataFrame, policy: DataFrame, target: str, since: dt.datetime | None = None
+) -> DataFrame:
+    """Bring the stored daily figures in folder ``target`` up to date with the exports; return them.
+
+    Of days touched by rows loaded at ``since`` or later every figure is computed anew
+    and the day's partition replaced; all other days stay as they are. A rerun gives the
+    same table. Without ``since`` the table is written from all rows. A day that has lost
+    its last ticket is stored with zeros and not returned.
+    """
+    checkpoint_base(spark)
+    rows = cleaned.select("ticket_id", *versions.LOADED, *daily_metrics.CONTENT).checkpoint()
+    days = None if since is None else daily_metrics.touched_days(rows, since).checkpoint()
+    figures = daily_metrics.daily_metrics(rows, policy, days)
+    figures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(target)
+    stored = spark.read.schema(DAILY_SCHEMA).parquet(target).where("total_tickets > 0")
+    return stored.select("period", "total_tickets", "resolved_count", "within_sla")

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.operators import backlog, cleaning, filters, metrics, quality, technicians
+from deskmetrics.operators import backlog, cleaning, filters, metrics, quality, service_times, technicians
 from deskmetrics.operators.stats import APPROX, EXACT
 from deskmetrics.sources.tables import read_table
 
@@ -282,3 +282,18 @@ def ticket_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overdue_open_tickets(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Tickets that are still open past their SLA."""
     return backlog.overdue_open_tickets(cleaned_tickets(spark, tables_dir), sla_policy(spark, tables_dir), as_of)
+
+
+def business_hours_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SLA compliance per priority in working hours."""
+    return service_times.business_hours_sla(cleaned_tickets(spark, tables_dir), sla_policy(spark, tables_dir))
+
+
+def resolution_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of tickets still open after each number of hours, per priority."""
+    return service_times.resolution_curve(cleaned_tickets(spark, tables_dir))
+
+
+def volume_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket counts for all combinations of category, priority and team, with subtotals."""
+    return metrics.volume_cube(cleaned_tickets(spark, tables_dir), sla_policy(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.operators import users
+from deskmetrics.operators import accounts, users
 from deskmetrics.session import fresh_path
 from deskmetrics.sources.tables import read_table
 
@@ -45,3 +45,13 @@ def sync_user_logins(spark: SparkSession, tables_dir: str, out_dir: str | None =
     snapshot = users.upsert_users(app_users(spark, tables_dir), users.normalize_profiles(login_records(spark, tables_dir)))
     snapshot.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that probably belong to one person, as they share e-mail addresses."""
+    return accounts.linked_accounts(app_users(spark, tables_dir), login_records(spark, tables_dir))
+
+
+def login_sessions(spark: SparkSession, tables_dir: str, lifetime: int = 3_600) -> DataFrame:
+    """Sessions of each user, and their length."""
+    return accounts.login_sessions(login_records(spark, tables_dir), lifetime)
