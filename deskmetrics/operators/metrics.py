@@ -23,15 +23,7 @@ from deskmetrics.functions.calendar import day_label, month_start, week_label, w
 from deskmetrics.functions.numeric import plain_text, r2, share_pct
 from deskmetrics.functions.sla import THRESHOLD, with_sla_threshold, within_sla
 from deskmetrics.operators.cleaning import BASE_COLUMNS
-from deskmetrics.operators.stats import (
-    DISTRIBUTED,
-    EXACT,
-    attach_medians,
-    combine_one_row,
-    mean_of,
-    median_of,
-    most_frequent,
-)
+from deskmetrics.operators.stats import EXACT, combine_one_row, most_frequent, value_statistics
 
 HOURS = "resolution_time_hours"
 
@@ -118,18 +110,13 @@ def trend_monthly(tickets: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- performance
 
 
-def performance_aggregates(median: str = EXACT) -> list[Column]:
-    """Totals, resolved counts and hours statistics of a group, before rounding."""
-    return [
-        F.count(F.lit(1)).alias("total_tickets"),
-        F.count_if(is_resolved()).alias("resolved_count"),
-        mean_of(resolved_hours()).alias("_avg"),
-        median_of(resolved_hours(), median).alias("_median"),
-    ]
+def performance_counts() -> dict[str, Column]:
+    """What is counted of a group besides its hours."""
+    return {"total_tickets": F.lit(True), "resolved_count": is_resolved()}
 
 
 def performance_columns() -> list[Column]:
-    """Final columns from ``performance_aggregates``: rate NULL when nothing is resolved."""
+    """Final columns from ``performance_counts`` and the statistics of hours: rate NULL when nothing is resolved."""
     return [
         "total_tickets",
         "resolved_count",
@@ -143,9 +130,7 @@ def performance_columns() -> list[Column]:
 
 def group_performance(tickets: DataFrame, keys: list[str], median: str = EXACT) -> DataFrame:
     """Tickets, resolved tickets, rate, and mean and median resolved hours per group."""
-    agg = tickets.groupBy(*keys).agg(*performance_aggregates(median))
-    if median == DISTRIBUTED:
-        agg = attach_medians(agg, tickets, keys, resolved_hours(), "_median")
+    agg = value_statistics(tickets, keys, resolved_hours(), performance_counts(), median)
     return agg.select(*keys, *performance_columns())
 
 
@@ -205,18 +190,8 @@ def sla_vs_target(tickets: DataFrame, policy=None, target_pct: float = DEFAULT_S
 def resolution_by_priority(tickets: DataFrame, policy=None, median: str = EXACT) -> DataFrame:
     """Hours statistics and share within SLA per priority, over resolved rows with hours."""
     rows = with_sla_threshold(tickets.where(is_resolved() & F.col(HOURS).isNotNull()), policy)
-    hours = F.col(HOURS)
-    agg = rows.groupBy("priority").agg(
-        mean_of(hours).alias("_avg"),
-        median_of(hours, median).alias("_median"),
-        F.min(hours).alias("_min"),
-        F.max(hours).alias("_max"),
-        F.count(F.lit(1)).alias("count"),
-        F.max(THRESHOLD).alias("sla_threshold"),
-        F.count_if(within_sla(hours, F.col(THRESHOLD))).alias("_within"),
-    )
-    if median == DISTRIBUTED:
-        agg = attach_medians(agg, rows, ["priority"], hours, "_median")
+    within = within_sla(F.col(HOURS), F.col(THRESHOLD))
+    agg = value_statistics(rows, ["priority"], F.col(HOURS), {"count": F.lit(True), "_within": within}, median, highs={"sla_threshold": F.col(THRESHOLD)})
     return agg.select(
         "priority",
         r2(F.col("_avg")).alias("avg_hours"),
@@ -255,27 +230,16 @@ def summary_stats(tickets: DataFrame, median: str = EXACT) -> DataFrame:
     first, 'Unknown' when none), and 'N/A' texts for an empty input.
     """
     status = F.col("status")
-    hours = resolved_hours()
-    main = tickets.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(is_resolved()).alias("_resolved"),
-        F.count_if(status == F.lit(STATUS_OPEN)).alias("_open"),
-        F.count_if(status == F.lit(STATUS_IN_PROGRESS)).alias("_in_progress"),
-        F.count(hours).alias("_n_hours"),
-        mean_of(hours).alias("_avg"),
-        median_of(hours, median).alias("_median"),
-        F.min("created_date").alias("_first"),
-        F.max("created_date").alias("_last"),
-    )
-    if median == DISTRIBUTED:
-        main = attach_medians(main, tickets, [], hours, "_median")
+    counts = {"_total": F.lit(True), "_resolved": is_resolved(), "_open": status == F.lit(STATUS_OPEN), "_in_progress": status == F.lit(STATUS_IN_PROGRESS)}
+    created = F.col("created_date")
+    main = value_statistics(tickets, [], resolved_hours(), counts, median, lows={"_first": created}, highs={"_last": created})
     modes = most_frequent(tickets, {"category": "_top_category", "created_weekday": "_busiest_day"})
     row = combine_one_row(main, modes)
 
     total, resolved = F.col("_total"), F.col("_resolved")
 
     def hours_stat(c: str) -> Column:
-        return F.when(resolved == 0, F.lit(0.0)).when(F.col("_n_hours") > 0, r2(F.col(c)))
+        return F.when(resolved == 0, F.lit(0.0)).when(F.col("_n") > 0, r2(F.col(c)))
 
     def mode(c: str) -> Column:
         return F.when(total == 0, F.lit("N/A")).otherwise(F.coalesce(F.col(c), F.lit("Unknown")))

@@ -15,12 +15,12 @@ from deskmetrics.config import DEFAULT_TOP_TECHNICIANS, STATUS_IN_PROGRESS, STAT
 from deskmetrics.functions.numeric import r1, r2, share_pct
 from deskmetrics.operators.metrics import (
     is_resolved,
-    performance_aggregates,
+    performance_counts,
     performance_columns,
     resolved_hours,
     sla_compliance,
 )
-from deskmetrics.operators.stats import DISTRIBUTED, EXACT, attach_medians, mean_of, median_of
+from deskmetrics.operators.stats import EXACT, value_statistics
 
 TECH = "assigned_technician"
 
@@ -52,11 +52,10 @@ def _empty(tickets: DataFrame, schema: T.StructType | str) -> DataFrame:
     return tickets.sparkSession.createDataFrame([], schema)
 
 
-def current_team():
-    """Team of the newest row that has a team: latest created_date, then ticket_id, then team."""
+def newest_with_team():
+    """What the current team is the greatest of: latest created_date, then ticket_id, then team; NULL without a team."""
     team = F.col("assigned_team")
-    newest = F.max(F.when(team.isNotNull(), F.struct(F.col("created_date"), F.col("ticket_id"), team)))
-    return newest.getField("assigned_team")
+    return F.when(team.isNotNull(), F.struct(F.col("created_date"), F.col("ticket_id"), team))
 
 
 def technician_performance(tickets: DataFrame, median: str = EXACT) -> DataFrame:
@@ -67,10 +66,8 @@ def technician_performance(tickets: DataFrame, median: str = EXACT) -> DataFrame
     """
     if TECH not in tickets.columns:
         return _empty(tickets, PERFORMANCE_SCHEMA)
-    agg = tickets.groupBy(TECH).agg(current_team().alias("assigned_team"), *performance_aggregates(median))
-    if median == DISTRIBUTED:
-        agg = attach_medians(agg, tickets, [TECH], resolved_hours(), "_median")
-    return agg.select(TECH, "assigned_team", *performance_columns())
+    agg = value_statistics(tickets, [TECH], resolved_hours(), performance_counts(), median, highs={"_newest": newest_with_team()})
+    return agg.select(TECH, "_newest.assigned_team", *performance_columns())
 
 
 def technician_workload_speed(tickets: DataFrame, median: str = EXACT) -> DataFrame:
@@ -172,20 +169,9 @@ def technician_detail(tickets: DataFrame, policy=None, name: str | None = None,
     rows = tickets.where(F.col(TECH).isNotNull())
     if name is not None:
         rows = rows.where(F.col(TECH) == F.lit(name))
-    hours = resolved_hours()
-    base = rows.groupBy(TECH).agg(
-        F.count(F.lit(1)).alias("total_tickets"),
-        F.count_if(is_resolved()).alias("resolved"),
-        F.count_if(F.col("status") == F.lit(STATUS_IN_PROGRESS)).alias("in_progress"),
-        F.count_if(F.col("status") == F.lit(STATUS_OPEN)).alias("open"),
-        mean_of(hours).alias("_avg"),
-        median_of(hours, median).alias("_median"),
-        F.min(hours).alias("_min"),
-        F.max(hours).alias("_max"),
-        current_team().alias("team"),
-    )
-    if median == DISTRIBUTED:
-        base = attach_medians(base, rows, [TECH], hours, "_median")
+    status = F.col("status")
+    counts = {"total_tickets": F.lit(True), "resolved": is_resolved(), "in_progress": status == F.lit(STATUS_IN_PROGRESS), "open": status == F.lit(STATUS_OPEN)}
+    base = value_statistics(rows, [TECH], resolved_hours(), counts, median, highs={"_newest": newest_with_team()})
 
     mix = technician_mix(rows).where(F.col("value").isNotNull())
 
@@ -217,7 +203,7 @@ def technician_detail(tickets: DataFrame, policy=None, name: str | None = None,
     empty_sla = F.create_map().cast("map<string,struct<total:bigint,within_sla:bigint,compliance_pct:double>>")
     return joined.select(
         F.col(TECH).alias("technician_name"),
-        "team",
+        F.col("_newest.assigned_team").alias("team"),
         "total_tickets",
         "resolved",
         "in_progress",
