@@ -59,24 +59,32 @@ def _boundaries(text: str, start: int, end: int) -> list[int]:
     return [m.start() for m in _PIECE.finditer(text, start, end)]
 
 
+def _sure(text: str, at: int) -> bool:
+    """Whether a boundary holds for any release of the Unicode tables, and whatever follows it.
+
+    Pieces have a space at most at their start, so one begins at every space after another
+    character. Else only ASCII characters around it make a boundary sure.
+    """
+    return not text[at - 1].isspace() and (text[at] == " " or text[max(at - 4, 0) : at + 1].isascii())
+
+
 def cut_points(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> list[int]:
     """Where the text can be cut without changing its pieces; the first is 0, the last its length.
 
-    Only boundaries after ASCII characters count as shared: the classes of newer
-    characters differ between releases of the Unicode tables. Nor do those after white
-    space, whose pieces depend on what follows. Two chunks without a shared boundary in
-    their overlap (one long run of a character) stay together.
+    Each chunk is split from its own start on. It is right from the first boundary on that
+    it shares with the chunk before, which is looked for where the two overlap. Chunks
+    without one stay together, and the chunk before is split further from its last piece on.
     """
     cuts, begin = [0], 0
     for nominal in range(chunk, len(text) - overlap, chunk):
-        known = set(_boundaries(text, begin, nominal + overlap))
-        for at in _boundaries(text, nominal, nominal + overlap)[1:]:
-            if at in known and text[max(at - 4, 0) : at + 1].isascii() and not text[at - 1].isspace():
-                cuts.append(at)
-                begin = at
-                break
+        before = _boundaries(text, begin, nominal + overlap)
+        known = set(before)
+        shared = (at for at in _boundaries(text, nominal, nominal + overlap)[1:] if at in known and _sure(text, at))
+        begin = next(shared, 0)
+        if begin:
+            cuts.append(begin)
         else:
-            begin = max(begin, cuts[-1])
+            begin = before[-1]
     return [*cuts, len(text)]
 
 

@@ -17,14 +17,24 @@ TURNS = 1_024
 END = "<|end|>\n"
 
 
+def _quoted(said: Column) -> Column:
+    """A text in which nothing reads as the start of a marker: a backslash goes into each, one more into those that have some."""
+    return F.regexp_replace(said, r"<(\\*)\|", r"<\\$1|")
+
+
+def _quoted_name(name: Column) -> Column:
+    """A speaker's name that can't end the marker it stands in."""
+    return F.regexp_replace(_quoted(name), r"(\\*)\|>", r"\\$1|>")
+
+
 def _render(turns: Column, speaker: Column) -> Column:
     """Text of a part as ``speaker`` sees it, and the spans (start, end) of what the speaker says."""
     head = lambda t: (
         F.when(t["speaker"] == speaker, F.lit("<|assistant|>\n"))
         .when(t["speaker"] == "system", F.lit("<|system|>\n"))
-        .otherwise(F.concat(F.lit("<|user name="), t["speaker"], F.lit("|>\n")))
+        .otherwise(F.concat(F.lit("<|user name="), _quoted_name(t["speaker"]), F.lit("|>\n")))
     )
-    pieces = F.transform(turns, lambda t: F.struct(head(t).alias("head"), F.concat(t["text"], F.lit(END)).alias("body"), (t["speaker"] == speaker).alias("own")))
+    pieces = F.transform(turns, lambda t: F.struct(head(t).alias("head"), F.concat(_quoted(t["text"]), F.lit(END)).alias("body"), (t["speaker"] == speaker).alias("own")))
     none = F.array().cast("array<struct<start:int,end:int>>")
     spans = F.aggregate(
         pieces,
@@ -50,7 +60,8 @@ def chat_views(turns: DataFrame, part_turns: int = TURNS) -> DataFrame:
     Turns are in order of number, then speaker and text; repeated rows stay. Part n holds
     the turns numbered from n times ``part_turns`` on (part 0 also negative ones), after the system's turns of all
     earlier parts; who is silent in it gets no view of it. A null speaker is called
-    ``unknown``, a null text is empty, a null turn counts as 0, and turns without a
+    ``unknown``, a null text is empty; ``<|`` in texts and names, and ``|>`` in names, get a
+    backslash before the bar, so that nobody can write a marker; a null turn counts as 0, and turns without a
     conversation make up one of their own.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(0))

@@ -9,8 +9,10 @@ no secret. Positions are in code points, ends are exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from math import log2
+from itertools import accumulate
+from math import inf, log2
 
 import numpy as np
 import pyarrow as pa
@@ -82,10 +84,23 @@ def _random_strings(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return [(start + a, start + b) for a, b in random_stretches(run, least)]
 
 
-def _between(text: str, start: int, end: int, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+class _Known:
+    """Known secrets in order, so that those near a place are found without looking at all of them."""
+
+    def __init__(self, spans: list[tuple[int, int, str]]):
+        self.spans = sorted(spans)
+        self.starts = [start for start, _, _ in self.spans]
+        self.reach = list(accumulate((end for _, end, _ in self.spans), max))
+
+    def touching(self, start: int, end: int) -> list[tuple[int, int, str]]:
+        """Those that share a character with the text from ``start`` to ``end``."""
+        return [s for s in self.spans[bisect_right(self.reach, start) : bisect_left(self.starts, end)] if s[1] > start]
+
+
+def _between(text: str, start: int, end: int, known: _Known) -> Iterator[tuple[int, int]]:
     """The parts of a run outside ``known`` secrets, less a separator at each joint."""
     at = start
-    for a, b, _ in [*sorted(k for k in known if k[0] < end and start < k[1]), (end, end, "")]:
+    for a, b, _ in [*known.touching(start, end), (end, end, "")]:
         low = at + (at > start and text[at : at + 1] in SEPARATORS)
         high = a - (a < end and text[a - 1 : a] in SEPARATORS)
         if low < high:
@@ -93,6 +108,12 @@ def _between(text: str, start: int, end: int, known: list[tuple[int, int, str]])
         at = max(at, b)
 
 
+def _covered(part: tuple[int, int], apart: list[tuple[int, int]]) -> bool:
+    """Whether one of the stretches, which are in order and apart, holds the whole part."""
+    at = bisect_right(apart, (part[0], inf)) - 1
+    return at >= 0 and part[1] <= apart[at][1]
+
+
 def find_secrets(text: str, long_runs: bool = True) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret in a text, in order. ``long_runs``: it has 20 token characters on end."""
     found = []
@@ -102,13 +123,13 @@ def find_secrets(text: str, long_runs: bool = True) -> list[tuple[int, int, str]
     if long_runs:
         found += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)]
         found += [(*m.span(), "hex") for m in HEX.finditer(text)]
-        known = list(found)
+        known = _Known(found)
         for m in CANDIDATE.finditer(text):
             strings = _random_strings(text, *m.span())
-            apart = [(a, b) for a, b in strings if not any(x < b and a < y for x, y, _ in known)]
+            apart = [s for s in strings if not known.touching(*s)]
             if len(apart) < len(strings):  # windows across a joint say nothing about the string beside a known secret
                 beside = [s for part in _between(text, *m.span(), known) for s in _random_strings(text, *part)]
-                apart += [(a, b) for a, b in beside if not any(x <= a and b <= y for x, y in apart)]
+                apart += [s for s in beside if not _covered(s, apart)]
             found += [(a, b, "entropy") for a, b in apart]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
