@@ -54,16 +54,18 @@ def _run() -> Column:
     return F.shiftright(PLACE, 33)
 
 
-def _split_keys(rows: DataFrame, key: str) -> DataFrame:
+def _split_keys(rows: DataFrame, key: str) -> list:
     """Keys whose rows go on from one partition into a later one; at most one per partition."""
-    ends = rows.groupBy(_run().alias("run")).agg(F.min_by(key, PLACE).alias("first"), F.max_by(key, PLACE).alias("last"))
-    starts = ends.select(F.col("run").alias("later"), F.col("first").alias(key))
-    return ends.select("run", F.col("last").alias(key)).join(starts, key).where("run < later").select(key).distinct()
+    ends = rows.groupBy(_run().alias("run")).agg(F.min_by(key, PLACE).alias("first"), F.max_by(key, PLACE).alias("last")).orderBy("run").collect()
+    return sorted({a["last"] for a, b in zip(ends, ends[1:], strict=False) if a["last"] == b["first"]})
 
 
-def _parts(rows: DataFrame, key: str, *totals: Column) -> tuple[DataFrame, WindowSpec]:
+def _parts(rows: DataFrame, key: str, *totals: Column) -> tuple[DataFrame, WindowSpec] | None:
     """``totals`` of each partition's rows of every key that goes over a border, and the order of these partitions."""
-    parts = rows.join(_split_keys(rows, key), key, "left_semi").groupBy(key, "_run").agg(*totals)
+    split = _split_keys(rows, key)
+    if not split:
+        return None
+    parts = rows.where(F.col(key).isin(split)).groupBy(key, "_run").agg(*totals)
     return parts, Window.partitionBy(key).orderBy("_run")
 
 
@@ -75,10 +77,13 @@ def running_totals(rows: DataFrame, key: str, values: dict[str, Column], add=F.s
     partition is totalled on its own; only what a key has in earlier partitions is joined.
     """
     marked = rows.select("*", _run().alias("_run"), *(v.alias(name) for name, v in values.items()))
-    parts, order = _parts(marked, key, *(add(name).alias(name) for name in values))
+    here = Window.partitionBy("_run", key).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    found = _parts(marked, key, *(add(name).alias(name) for name in values))
+    if found is None:
+        return marked.select(*rows.columns, *(add(name).over(here).alias(name) for name in values))
+    parts, order = found
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select(key, "_run", *(add(name).over(earlier).alias(f"_{name}") for name in values))
-    here = Window.partitionBy("_run", key).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     total = lambda name: F.coalesce(join(add(name).over(here), F.col(f"_{name}")), add(name).over(here))
     return marked.join(carried, [key, "_run"], "left").select(*rows.columns, *(total(name).alias(name) for name in values))
 
@@ -89,7 +94,10 @@ def previous_rows(rows: DataFrame, key: str, columns: list[str], name: str) -> D
     ``rows`` come from ``in_order``, sorted by ``key`` (never NULL) first.
     """
     marked = rows.withColumn("_run", _run())
-    parts, order = _parts(marked, key, F.max_by(F.struct(*columns), PLACE).alias("_last"))
-    carried = parts.select(key, "_run", F.lag("_last").over(order).alias("_carried"))
     here = F.lag(F.struct(*columns)).over(Window.partitionBy("_run", key).orderBy(PLACE))
+    found = _parts(marked, key, F.max_by(F.struct(*columns), PLACE).alias("_last"))
+    if found is None:
+        return marked.select(*rows.columns, here.alias(name))
+    parts, order = found
+    carried = parts.select(key, "_run", F.lag("_last").over(order).alias("_carried"))
     return marked.join(carried, [key, "_run"], "left").select(*rows.columns, F.coalesce(here, "_carried").alias(name))
