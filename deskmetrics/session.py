@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning (partition
 # coalescing, skew-join splitting), UTC so that no zone conversion can touch
@@ -61,3 +61,15 @@ def checkpoint_base(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table under the shared checkpoint folder, and read from there.
+
+    For loops that join their own results: a checkpoint hands on the estimated size of
+    its plan, and that of a join is a product, so it would gain digits with every round
+    until the planner runs out of memory. A written table starts from its real size.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
