@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.session import checkpoint_base
+from deskmetrics.session import stored
 
 
 def _marked(node: str, depth: str, turn: int) -> Column:
@@ -35,7 +35,8 @@ def _unfold(taken: DataFrame, known: DataFrame, values: list[str]) -> DataFrame:
     below = lambda rows: rows.select(F.col("id").alias("below"), *(F.col(v).alias(f"_{v}") for v in values), *(F.col(c).alias("_next") for c in rows.columns if c == "below"))
     total = [(F.col(v) + F.coalesce(f"_{v}", F.lit(0).cast("long"))).alias(v) for v in values]
     while True:
-        taken = taken.join(below(taken), "below", "left").select("id", F.coalesce("_next", "below").alias("below"), *total, F.col("_next").isNotNull().alias("moved")).checkpoint()
+        followed = taken.join(below(taken), "below", "left").select("id", F.coalesce("_next", "below").alias("below"), *total, F.col("_next").isNotNull().alias("moved"))
+        taken = stored(followed, "tree_taken")
         if taken.where("moved").isEmpty():
             break
         taken = taken.drop("moved")
@@ -49,9 +50,9 @@ def subtree_sums(nodes: DataFrame, values: list[str]) -> DataFrame:
     roots, else one more than the parent's) and ``values``. A parent with very many
     children gets their sums partly added up.
     """
-    checkpoint_base(nodes.sparkSession)
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("id")).agg(F.count("*").alias("children"))
-    live = nodes.select("id", "parent", F.col("depth").cast("long").alias("depth"), (F.col("depth") - 1).cast("long").alias("up"), *values).join(children, "id", "left").withColumn("children", F.coalesce("children", F.lit(0).cast("long"))).checkpoint()
+    live = nodes.select("id", "parent", F.col("depth").cast("long").alias("depth"), (F.col("depth") - 1).cast("long").alias("up"), *values).join(children, "id", "left").withColumn("children", F.coalesce("children", F.lit(0).cast("long")))
+    live = stored(live, "tree_live")
     summed, taken, moved, turn = [], [], None, 0
     sums = lambda name: [F.col(name).alias("id"), *values]
     while True:
@@ -63,7 +64,7 @@ def subtree_sums(nodes: DataFrame, values: list[str]) -> DataFrame:
         rest = _plus(live.where(~leaf), given, [*values, "children"])
         out = (F.col("children") == 1) & F.col("parent").isNotNull() & _marked("id", "depth", turn) & ~_marked("parent", "up", turn)
         above = rest.where(out).select(F.col("id").alias("parent"), F.col("parent").alias("_parent"), F.col("up").alias("_up"), *(F.col(v).alias(f"_{v}") for v in values))
-        joined = rest.where(~out).join(above, "parent", "left").checkpoint()
+        joined = stored(rest.where(~out).join(above, "parent", "left"), "tree_live")
         if joined.isEmpty():  # roots are never taken out, so no tree is left
             break
         gone = joined.where("_parent is not null")

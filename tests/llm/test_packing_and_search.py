@@ -146,3 +146,9 @@ def test_masks_of_many_terms():
     block = lexical_search.Block(np.arange(3), np.full(3, 100), np.array([0, 1, 2, 2]), np.array([0, 70, 0, 70]), np.ones(4, np.int64), 71)
     present, docs, first = block.masks(np.arange(71))
     assert present.sum(axis=1).tolist() == [1, 1, 2] and sorted(docs.tolist()) == [0, 1, 2] and first.tolist() == [0, 1, 2, 3]
+
+
+def test_very_deep_trees(spark):
+    n = 2_000
+    nodes = spark.range(n).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent"), F.col("id").alias("depth"), F.lit(1).cast("long").alias("v"))
+    assert tree_sums.subtree_sums(nodes, ["v"]).where(F.col("v") != n - F.col("id")).count() == 0
