@@ -10,9 +10,9 @@ from deskmetrics.functions.calendar import (
     weekday_name,
 )
 from deskmetrics.functions.numeric import r1, r2, round_half_even, share_pct
-from deskmetrics.functions.parsing import finite_or_null, parse_decimal_text, parse_timestamp_text
+from deskmetrics.functions.parsing import finite_or_null
 from deskmetrics.functions.sla import policy_frame, threshold_expr, with_sla_threshold, within_sla
-from deskmetrics.functions.text import blank_to_null, normalize_label, strip_ws, title_case
+from deskmetrics.functions.text import blank_to_null, strip_ws
 
 __all__ = [
     "blank_to_null",
@@ -21,9 +21,6 @@ __all__ = [
     "iso_week",
     "month_label",
     "month_start",
-    "normalize_label",
-    "parse_decimal_text",
-    "parse_timestamp_text",
     "policy_frame",
     "r1",
     "r2",
@@ -31,7 +28,6 @@ __all__ = [
     "share_pct",
     "strip_ws",
     "threshold_expr",
-    "title_case",
     "week_label",
     "week_start",
     "weekday_name",

@@ -1,80 +1,11 @@
-"""Parsing of vendor text into typed values, without exceptions or zone shifts."""
+"""Numbers without NaN and infinities. Text is parsed by the expressions in ``sql_text``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.text import strip_ws
-
-# Accepted timestamp texts, after trimming: Y-M-D, M/D/Y or Y/M/D with a
-# four-digit year and one- or two-digit month and day, optionally followed by
-# one space and H:mm or H:mm:ss.
-_TIMESTAMP_FORMS = (
-    r"^(\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{4}/\d{1,2}/\d{1,2})"
-    r"( \d{1,2}:\d{2}(:\d{2})?)?$"
-)
-
-# A plain decimal number: optional sign, digits with an optional point and
-# fraction (at least one digit), optional exponent.
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-
-
-def timestamp_numbers(stripped: Column) -> Column:
-    """The digit groups of a stripped timestamp text, in order."""
-    return F.regexp_extract_all(stripped, F.lit(r"(\d+)"), 1)
-
-
-def timestamp_from_parts(stripped: Column, nums: Column) -> Column:
-    """The timestamp written in ``stripped`` given its digit groups; NULL if not an accepted form.
-
-    The year comes first when the first number has four digits. Element
-    positions are computed rather than chosen by branches, so ``nums`` is read
-    in always-evaluated positions only.
-    """
-
-    def num(i: Column | int) -> Column:
-        return F.try_element_at(nums, i if isinstance(i, Column) else F.lit(i)).try_cast("int")
-
-    year_first = F.length(F.try_element_at(nums, F.lit(1))) == 4
-    year = num(F.when(year_first, 1).otherwise(3))
-    month = num(F.when(year_first, 2).otherwise(1))
-    day = num(F.when(year_first, 3).otherwise(2))
-    hour, minute, second = (F.coalesce(num(i), F.lit(0)) for i in (4, 5, 6))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(stripped.rlike(_TIMESTAMP_FORMS) & in_range, ts)
-
-
-def parse_timestamp_text(c: Column) -> Column:
-    """Parse vendor date text into ``timestamp_ntz``; NULL for text in no accepted form.
-
-    The wall-clock value is kept as written (no session time zone is involved),
-    dates must exist (2024-02-30 gives NULL), and hours, minutes and seconds
-    must be in range. Forms with 'T', a zone or dots give NULL. For whole
-    columns prefer ``operators.cleaning.parse_dates``, which computes the
-    stripped text and its numbers once per row.
-    """
-    s = strip_ws(c)
-    return timestamp_from_parts(s, timestamp_numbers(s))
-
 
 def finite_or_null(c: Column) -> Column:
     """The double itself, or NULL for NaN and infinities."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-
-
-def decimal_from_stripped(stripped: Column) -> Column:
-    """The finite double written in ``stripped`` as a plain decimal number, else NULL."""
-    value = stripped.try_cast("double")
-    ok = stripped.rlike(_DECIMAL) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(ok, value)
-
-
-def parse_decimal_text(c: Column) -> Column:
-    """Parse a plain decimal number into a finite double; NULL for anything else.
-
-    Rejects what a bare cast would accept (``24d``, ``NaN``, ``Infinity``) and
-    what it would choke on (``1,000``, ``4h``, ``N/A``).
-    """
-    return decimal_from_stripped(strip_ws(c))

@@ -1,26 +1,31 @@
-"""Cleaning expressions as Spark SQL text.
+"""Parsing of vendor text and title case, as Spark SQL text.
 
-The column functions of this package build expressions call by call; the
-cleaning of a whole table needs hundreds of such calls per query. The same
-expressions written as SQL text are built in Python and handed to Spark once
-per output column with ``F.expr``. Both forms compute the same values.
+The cleaning of a whole table needs hundreds of function calls per query. Written as SQL
+text, an expression is built in Python and handed to Spark once per output column with
+``F.expr``. No value raises an error, and none is shifted by a time zone.
 """
 
 from __future__ import annotations
 
 from deskmetrics.functions.text import WHITE_SPACE
 
-# Cased letters, the labels that need only ``initcap``, and the word mark; see
-# ``text.title_case``.
+# A word starts after any character that is not a cased letter. ``initcap`` starts
+# words only after a space, so a mark and a space are put after every such character,
+# ``initcap`` runs, and the inserted pairs are taken out again. The mark U+FFFF is a
+# noncharacter, never present in interchanged text. Labels of ASCII letters and spaces
+# alone, the common case, need no more than ``initcap``.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 _ASCII_WORDS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
 _MARK = "\uffff "
 
-# Accepted timestamp forms and plain decimal numbers (see ``parsing``).
+# Accepted timestamps, after trimming: Y-M-D, M/D/Y or Y/M/D with a four-digit year and
+# one- or two-digit month and day, optionally followed by one space and H:mm or H:mm:ss.
 TIMESTAMP_FORMS = (
     r"^(\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{4}/\d{1,2}/\d{1,2})"
     r"( \d{1,2}:\d{2}(:\d{2})?)?$"
 )
+# A plain decimal number: optional sign, digits with an optional point and fraction (at
+# least one digit), optional exponent. A cast alone would also accept ``24d`` or ``NaN``.
 DECIMAL_FORM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 

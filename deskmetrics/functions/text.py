@@ -1,4 +1,4 @@
-"""String column expressions: white-space stripping and title case."""
+"""String column expressions: white-space stripping and blanks."""
 
 from __future__ import annotations
 
@@ -15,16 +15,6 @@ WHITE_SPACE = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
-# Labels made only of these characters need no more than ``initcap``.
-_ASCII_WORDS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
-
-_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
-# A word starts after any character that is not a cased letter. ``initcap``
-# starts words only after a space, so a marker and a space are put after every
-# such character, ``initcap`` runs, and the inserted pairs are taken out again.
-# U+FFFF is a noncharacter, never present in interchanged text.
-_MARK = "\uffff "
-_NOT_CASED = rf"([^{_CASED}])"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,25 +26,6 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
-def title_case(c: Column | str) -> Column:
-    """Upper-case the first letter of every run of cased letters, lower-case the rest.
-
-    Unlike plain ``initcap`` a word starts after any non-letter, so ``o'brien``
-    gives ``O'Brien``, ``wi-fi`` gives ``Wi-Fi`` and ``2nd`` gives ``2Nd``.
-    Other characters are unchanged. Built from codegen'd string functions only;
-    labels of ASCII letters and spaces, the common case, skip the regex.
-    """
-    col = _col(c)
-    marked = F.regexp_replace(col, _NOT_CASED, "$1" + _MARK)
-    general = F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
-    return F.when(F.translate(col, _ASCII_WORDS, "") == F.lit(""), F.initcap(col)).otherwise(general)
-
-
-def normalize_label(c: Column | str) -> Column:
-    """Trim, then title-case. Idempotent; NULL stays NULL, blank becomes ''."""
-    return title_case(strip_ws(c))
-
-
 def blank_to_null(c: Column | str) -> Column:
     """NULL for NULL or the empty string, the value otherwise."""
     col = _col(c)

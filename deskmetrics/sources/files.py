@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,30 @@ from pyspark.sql import functions as F
 from deskmetrics.config import CSV_NA_TOKENS
 from deskmetrics.operators.cleaning import clean_tickets
 
+HEADER_READERS = 32
+"""Files whose headers are read at the same time."""
+
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The CSV files under ``path``, grouped by their first line."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    # Reported paths are percent-encoded; a plus sign in them is a plus sign.
-    name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list(name)).alias("files")).collect()
-    return sorted(g["files"] for g in groups)
+    """The CSV files under ``path``, grouped by their first line, the only one read of each. Empty files are left out."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def name_and_header(uri: str) -> tuple[str, str | None]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        codec, data = codecs.getCodec(file), file.getFileSystem(conf).open(file)
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(data) if codec else data, "UTF-8"))
+        try:
+            return file.toString(), lines.readLine()
+        finally:
+            lines.close()
+
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for name, header in pool.map(name_and_header, spark.read.text(path).inputFiles()):
+            if header is not None:
+                groups.setdefault(header, []).append(name)
+    return sorted(sorted(files) for files in groups.values())
 
 
 def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -88,13 +104,16 @@ def load_tickets(
     status: str | None = None,
     header_map: Mapping[str, str] | None = None,
     jdbc_options: Mapping[str, str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Load tickets from a file or the database and always return cleaned rows.
 
     The bounds keep rows with ``created_date`` at or after ``start_date``
     00:00 and at or before ``end_date`` 00:00, and the status compares the raw
     text before label normalization; rows with NULL in a tested column fail the
-    test. For the database the bounds are pushed into the source query.
+    test. For the database the bounds are pushed into the source query, and with
+    both of them ``partitions`` tasks read ranges of creation time side by side.
+    Files whose ``created_date`` is typed have the bounds pushed into their scan.
     """
     from deskmetrics.operators.cleaning import map_fields
     from deskmetrics.operators.filters import filter_source, source_bounds, where_computed
@@ -102,13 +121,15 @@ def load_tickets(
     if source == "database":
         from deskmetrics.sources.jdbc import scan_jdbc
 
-        raw = scan_jdbc(spark, dict(jdbc_options or {}), start_date, end_date, status)
+        raw = scan_jdbc(spark, dict(jdbc_options or {}), start_date, end_date, status, partitions)
         return clean_tickets(raw, header_map)
     if source != "file":
         raise ValueError(f"source must be 'file' or 'database', not {source!r}")
     raw = map_fields(read_tickets_file(spark, path or ""), header_map)
     if status is not None:
         raw = filter_source(raw, status=status)
+    if dict(raw.dtypes).get("created_date", "string") != "string":
+        return clean_tickets(filter_source(raw, start_date, end_date), {})
     cleaned = clean_tickets(raw, {})
     bounds = source_bounds(start_date, end_date)
     return cleaned if bounds is None else where_computed(cleaned, bounds)

@@ -8,8 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics.config import VENDOR_HEADER_MAP
-from deskmetrics.functions.parsing import parse_decimal_text, parse_timestamp_text
-from deskmetrics.functions.text import normalize_label
 from deskmetrics.operators import cleaning, filters, metrics, quality, technicians, users
 from deskmetrics.operators.stats import APPROX
 from deskmetrics.sources.files import scan_csv
@@ -183,10 +181,9 @@ def test_rounding_halves_to_even(spark):
     ],
 )
 def test_label_normalization(spark, raw, expected):
-    df = spark.createDataFrame([(raw,)], "v string")
-    once = df.select(normalize_label(F.col("v")).alias("v"))
-    assert once.first().v == expected
-    assert once.select(normalize_label(F.col("v")).alias("v")).first().v == expected
+    once = cleaning.normalize_labels(spark.createDataFrame([(raw,)], "category string"))
+    assert once.first().category == expected
+    assert cleaning.normalize_labels(once).first().category == expected
 
 
 def test_null_category_is_its_own_group(spark):
@@ -241,9 +238,8 @@ def test_approximate_median_is_a_value_near_the_middle(spark):
     ],
 )
 def test_date_parsing(spark, text, expected):
-    df = spark.createDataFrame([(text,)], "v string")
-    assert df.select(parse_timestamp_text(F.col("v")).alias("v")).first().v == expected
-    assert cleaning.parse_dates(df.withColumnRenamed("v", "created_date")).first().created_date == expected
+    df = spark.createDataFrame([(text,)], "created_date string")
+    assert cleaning.parse_dates(df).first().created_date == expected
 
 
 @pytest.mark.parametrize(
@@ -253,7 +249,6 @@ def test_date_parsing(spark, text, expected):
 )
 def test_hours_coercion(spark, text, expected):
     df = spark.createDataFrame([(text,)], "resolution_time_hours string")
-    assert df.select(parse_decimal_text(F.col("resolution_time_hours")).alias("h")).first().h == expected
     assert cleaning.coerce_hours(df).first().resolution_time_hours == expected
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import io
 import zipfile
 
 from deskmetrics.operators import technicians
 from deskmetrics.plans import ticket_reports
+from deskmetrics.sources import jdbc
 from deskmetrics.sources.files import load_tickets, scan_csv
 from deskmetrics.sources.workbooks import scan_workbooks
 
@@ -105,3 +108,31 @@ def test_loader_reads_workbooks_with_upper_case_suffix(spark, tmp_path):
     (tmp_path / "B.XLSX").write_bytes(workbook(sheet, ["Dispatch No.", "W-5"]))
     loaded = load_tickets(spark, str(tmp_path / "B.XLSX"), header_map={"Dispatch No.": "ticket_id"})
     assert [r.ticket_id for r in loaded.collect()] == ["W-5"]
+
+
+def test_headers_of_compressed_and_empty_csv_files(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"Status,Date\nOpen,2024-01-02\n"))
+    (tmp_path / "b.csv").write_text("Date,Status\n2024-01-03,Closed\n")
+    (tmp_path / "c.csv").write_text("")
+    got = scan_csv(spark, str(tmp_path))
+    assert {(r.Status, r.Date) for r in got.collect()} == {("Open", "2024-01-02"), ("Closed", "2024-01-03")}
+
+
+def test_bounds_reach_the_scan_of_typed_files(spark, odd, capsys):
+    path = f"{odd}/desk_tickets.parquet"
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+    loaded = load_tickets(spark, path, start_date=start, end_date=end)
+    loaded.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(created_date" in pushed and "LessThanOrEqual(created_date" in pushed
+    low, high = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 30)
+    assert loaded.count() == sum(r[0] is not None and low <= r[0] <= high for r in spark.read.parquet(path).select("created_date").collect())
+
+
+def test_database_reads_are_split(spark, monkeypatch):
+    asked = []
+    stored = spark.createDataFrame([("T-1", "Open")], "ticket_id string, status string")
+    monkeypatch.setattr(jdbc, "scan_jdbc", lambda spark, *args: asked.append(args) or stored)
+    options = {"url": "jdbc:x", "dbtable": "tickets"}
+    assert load_tickets(spark, source="database", start_date="2024-01-01", end_date="2024-02-01", jdbc_options=options, partitions=8).count() == 1
+    assert asked == [(options, "2024-01-01", "2024-02-01", None, 8)]
