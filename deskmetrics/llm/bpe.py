@@ -90,8 +90,6 @@ def cut_points(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS
 
 def encode_text(text: str, encoding: tiktoken.Encoding, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> np.ndarray:
     """Token ids of one text, as little-endian unsigned 32-bit integers."""
-    if len(text) <= chunk + overlap:
-        return np.array(encoding.encode_ordinary(text), dtype="<u4")
     cuts = cut_points(text, chunk, overlap)
     return np.concatenate([np.array(encoding.encode_ordinary(text[a:b]), dtype="<u4") for a, b in zip(cuts, cuts[1:], strict=False)])
 

@@ -1,7 +1,8 @@
 """Classes of documents that are copies or near copies of one another.
 
 Documents are compared by their sets of five-word shingles. Documents with the same set
-are one node from the start. Nodes whose signatures agree in a band share a bucket; each
+are one node from the start. In signatures, shingles of long words, which are the rare
+ones, weigh up to twice as much as others. Nodes whose signatures agree in a band share a bucket; each
 is compared with a few leaders and linked to those with which the exact similarity of
 their sets reaches the threshold. This joins most copies at two comparisons for each node
 of a bucket, not the square of their number. Where a bucket then still holds several
@@ -24,32 +25,37 @@ from deskmetrics.llm.key_filter import key_filter, may_contain
 from deskmetrics.llm.shipping import ship_package
 from deskmetrics.llm.words import Words, mix, slices, split_words
 from deskmetrics.operators.components import components
-from deskmetrics.session import checkpoint_base
+from deskmetrics.session import checkpoint_base, stored
 from deskmetrics.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
 RANK_BITS = 20
 BANDS, ROWS = 16, 4
-"""Pairs with a similarity of 0.8 share at least one of 16 bands of 4 coordinates in 9,998 of 10,000 cases."""
+"""Pairs with a weighted similarity of 0.8 share at least one of 16 bands of 4 coordinates in 9,998 of 10,000 cases."""
+HEAVY_BYTES = 50
+"""Shingles whose words have this many bytes or more weigh 2, those of shorter words less, down to 1."""
 
 
-def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The different shingles of every text, in order of hash, and where each text's begin.
+def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different shingles of every text, in order of hash, where each text's begin, and their weights.
 
-    A text of fewer words, but not none, has one shingle of all its words.
+    A text of fewer words, but not none, has one shingle of all its words. A shingle has
+    the same weight in every text, so texts with the same set have the same signature.
     """
     hashes, first = words.shingles(SHINGLE)
+    lengths = words.lengths(SHINGLE, first)
     sizes, owners = np.diff(words.first), np.repeat(np.arange(len(first) - 1), np.diff(first))
     for width in range(1, SHINGLE):
         short = np.flatnonzero(sizes == width)
         if len(short):
             all_words, begin = words.shingles(width)
             hashes, owners = np.append(hashes, all_words[begin[short]]), np.append(owners, short)
+            lengths = np.append(lengths, words.lengths(width, begin)[begin[short]])
     order = np.lexsort((hashes, owners))
     hashes, owners = hashes[order], owners[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]))[: len(hashes)]
-    return hashes[new], np.searchsorted(owners[new], np.arange(len(sizes) + 1))
+    return hashes[new], np.searchsorted(owners[new], np.arange(len(sizes) + 1)), 1 + np.minimum(lengths[order][new] / HEAVY_BYTES, 1)
 
 
 def _set_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -68,8 +74,8 @@ def fingerprints(text: Column) -> Column:
         for texts in batches:
             parts = [pa.array([], pa.struct(kinds))]
             for part in slices(pa.record_batch([texts], ["text"])):
-                hashes, first = shingle_sets(split_words(part.column(0)))
-                rows = signatures(hashes, np.ones(len(hashes)), first, BANDS * ROWS).reshape(-1, ROWS)
+                hashes, first, weights = shingle_sets(split_words(part.column(0)))
+                rows = signatures(hashes, weights, first, BANDS * ROWS).reshape(-1, ROWS)
                 bands = np.tile(np.arange(BANDS, dtype=np.uint64), len(part))
                 for k in range(ROWS):
                     bands = mix(bands * np.uint64(31) + rows[:, k])
@@ -89,7 +95,7 @@ def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, first = shingle_sets(split_words(part.column("text")))
+                hashes, first, _ = shingle_sets(split_words(part.column("text")))
                 nodes = _set_hashes(hashes, first)
                 kept = np.flatnonzero(may_contain(wanted, nodes) & (np.diff(first) > 0))
                 kept = kept[np.unique(nodes[kept], return_index=True)[1]]
@@ -127,7 +133,7 @@ def _compared(buckets: DataFrame, turn: int) -> DataFrame:
     one = F.min(entry(draw, -F.col("weight")))
     other = F.max(entry(draw if turn else F.lit(0).cast("long"), F.col("weight")))
     leaders = buckets.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), one.alias("one"), other.alias("other")).where("low != high")
-    leaders = leaders.select("band", F.array_distinct(F.array(*(F.struct(f"{x}.node", f"{x}.size", f"{x}.label") for x in ("one", "other")))).alias("leaders")).checkpoint()
+    leaders = stored(leaders.select("band", F.array_distinct(F.array(*(F.struct(f"{x}.node", f"{x}.size", f"{x}.label") for x in ("one", "other")))).alias("leaders")), "bucket_leaders")
     pairs = buckets.join(leaders, "band").select("node", "size", "label", F.explode("leaders").alias("leader"))
     return pairs.where("label != leader.label").select(F.col("leader.node").alias("a"), F.col("leader.size").alias("a_size"), F.col("leader.label").alias("a_label"), "node", "size", "label")
 
@@ -192,12 +198,12 @@ def _all_compared(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     more than SIMILARITY of its shingles in common with the larger, so fewer of its rare
     ones are needed. Nodes of a shingle's largest class are only compared with the others.
     """
-    mixed = buckets.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    mixed = stored(buckets.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high"), "mixed_buckets")
     nodes = buckets.join(mixed, "band", "left_semi").select("node", "size", "label").distinct()
     nodes = nodes.join(sets, "node").checkpoint()
     rare = _rare_shingles(nodes, _shingle_ranks(nodes)).checkpoint()
     largest = rare.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    rare = rare.join(largest.select("shingle", "main"), "shingle").withColumn("in_main", F.expr("label = main")).drop("main").checkpoint()
+    rare = rare.join(stored(largest.select("shingle", "main"), "shared_shingles"), "shingle").withColumn("in_main", F.expr("label = main")).drop("main").checkpoint()
     share = 2 * SIMILARITY / (1 + SIMILARITY)
     small = rare.where(F.col("at") <= F.col("size") * (1 - share) + 1e-6)
     large = rare.select("shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("label").alias("a_label"), F.col("at").alias("a_at"), F.col("in_main").alias("a_in_main"))
@@ -222,7 +228,8 @@ def duplicate_classes(docs: DataFrame, turns: int = 2) -> DataFrame:
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row")
     nodes = printed.where("node is not null").groupBy("node").agg(F.min(first).alias("first"), F.first("size").alias("size"), F.first("bands").alias("bands")).checkpoint()
     buckets = nodes.select("node", "size", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    # Totals that meet the rows of their own keys are stored first: Spark splits a hot key's rows only if neither side of a join is an aggregate.
+    shared = stored(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared_buckets")
     buckets = buckets.join(shared, "band").withColumn("weight", F.sum("n").over(Window.partitionBy("node"))).drop("n").checkpoint()
     sets = wanted_sets(docs, key_filter(buckets.select("node"))).dropDuplicates(["node"]).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).limit(0)
@@ -234,7 +241,8 @@ def duplicate_classes(docs: DataFrame, turns: int = 2) -> DataFrame:
         labels = _merged(labels, links)
     labels = _merged(labels, _linked(_all_compared(labelled(buckets).checkpoint(), sets), sets))
     labelled = labelled(nodes.select("node", "first")).checkpoint()
-    classes = labelled.join(labelled.groupBy("label").agg(F.min("first").alias("class")), "label").select("node", "class").checkpoint()
+    firsts = stored(labelled.groupBy("label").agg(F.min("first").alias("class")), "class_firsts")
+    classes = labelled.join(firsts, "label").select("node", "class").checkpoint()
     alone = F.col("class").isNull()
     return printed.join(classes, "node", "left").select(
         "doc_id",

@@ -113,20 +113,17 @@ def toxicity_features(text: Column, learned: np.ndarray) -> Column:
     return features.asNondeterministic()(text)
 
 
-def _text_counts(texts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """In how many texts each unit occurs. ``only``: sorted units to count."""
+def _text_counts(texts: DataFrame) -> DataFrame:
+    """In how many texts each unit occurs."""
     ship_package()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part.column("text"))
-                found, owners = [], []
-                for units, which in _units(words):
-                    kept = slice(None) if only is None else np.isin(units, only)
-                    found.append(units[kept])
-                    owners.append(np.searchsorted(words.first, which[kept], "right"))
-                units, owners = np.concatenate(found), np.concatenate(owners)
+                found = list(_units(words))
+                units = np.concatenate([units for units, _ in found])
+                owners = np.concatenate([np.searchsorted(words.first, which, "right") for _, which in found])
                 order = np.lexsort((owners, units))
                 units, owners = units[order], owners[order]
                 new = np.append(True, (units[1:] != units[:-1]) | (owners[1:] != owners[:-1]))[: len(units)]
@@ -136,24 +133,22 @@ def _text_counts(texts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
     return texts.select("text").mapInArrow(counted, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n"))
 
 
-def learn_insults(examples: DataFrame, candidates: int = 50_000, lift: float = 5.0, evidence: float = 12.0) -> np.ndarray:
+def learn_insults(examples: DataFrame, lift: float = 5.0, evidence: float = 12.0) -> np.ndarray:
     """Words and beginnings of words that are typical of toxic texts, as sorted hashes.
 
-    ``examples`` has ``text`` and ``label`` (0 or 1). Of the ``candidates`` that most
-    toxic texts have, those stay that are ``lift`` times as frequent there as in others,
+    ``examples`` has ``text`` and ``label`` (0 or 1). Of all that at least three toxic
+    texts have, those are typical that are ``lift`` times as frequent there as in others,
     with a log-likelihood gain of at least ``evidence``.
     """
     totals = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return np.zeros(0, np.uint64)
-    often = _text_counts(examples.where("label = 1")).where("n >= 3").orderBy(F.desc("n"), "unit").limit(candidates).toArrow().to_pandas()
-    units = np.sort(often["unit"].to_numpy(np.int64).view(np.uint64))
-    others = _text_counts(examples.where("label = 0"), units).toArrow().to_pandas()
-    both = often.merge(others, on="unit", how="left", suffixes=("", "_clean")).fillna(0)
-    ratio = (both["n"] / toxic) / ((both["n_clean"] + 0.5) / clean)
-    typical = both.loc[(ratio >= lift) & (both["n"] * np.log(ratio) >= evidence), "unit"]
-    return np.sort(typical.to_numpy(np.int64).view(np.uint64))
+    often = _text_counts(examples.where("label = 1")).where("n >= 3")
+    both = often.join(_text_counts(examples.where("label = 0")).withColumnRenamed("n", "n_clean"), "unit", "left")
+    ratio = (F.col("n") / toxic) / ((F.coalesce("n_clean", F.lit(0)) + 0.5) / clean)
+    typical = both.where((ratio >= lift) & (F.col("n") * F.log(ratio) >= evidence)).select("unit").toArrow()
+    return np.sort(typical["unit"].to_numpy().view(np.uint64))
 
 
 class ToxicityModel:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from deskmetrics.llm.shipping import ship_package
 from deskmetrics.sources.tables import read_table
 
-VECTOR_BLOCK = 8_192
-QUERY_BLOCK = 16_384
+VECTOR_BLOCK = QUERY_BLOCK = 32_768
+"""Rows of a block. Each row is sent once for every block of the other side, so blocks are as large as a task's memory allows."""
 TOGETHER = 64
 """Queries whose scores are gathered at the same time."""
 

@@ -67,6 +67,12 @@ class Words:
         at = self.starts[which]
         return mix((self.sums[at + length] - self.sums[at]) * self.down[at] + np.uint64(length)), which
 
+    def lengths(self, width: int, first: np.ndarray) -> np.ndarray:
+        """How many bytes the words of every run of ``width`` words have; ``first`` is where each text's runs begin."""
+        total = np.concatenate(([0], np.cumsum(self.ends - self.starts)))
+        at = np.arange(first[-1]) + np.repeat(self.first[:-1] - first[:-1], np.diff(first))
+        return total[at + width] - total[at]
+
     def text(self, i: int, j: int) -> list[str]:
         """The lower-case words i to j as strings."""
         return [self.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(self.starts[i:j], self.ends[i:j], strict=True)]
