@@ -49,3 +49,11 @@ def test_trends_read_only_the_creation_time(spark, sf001, capsys):
 def test_volume_reads_only_its_dimension(spark, sf001, capsys):
     text = plan_text(ticket_reports.volume_by_status(spark, sf001), capsys)
     assert "ReadSchema: struct<status:string>" in text
+
+
+def test_version_history_shuffles_each_column_once(spark, sf001, capsys):
+    capsys.readouterr()
+    export_reports.export_version_history(spark, sf001).explain()
+    text = capsys.readouterr().out
+    assert text.count("Exchange ") == 1
+    assert "struct(" not in text

@@ -61,6 +61,30 @@ def test_history_names_changed_fields(exports):
     }
 
 
+def test_history_counts_alike_rows_once(spark):
+    rows = [
+        version("T1", None, 1, tech=None, day=None),
+        version("T1", None, 1, tech=None, day=None),
+        version("T1", "Open", 1, tech=None, hours=0.0),
+        version("T1", "Open", 1, tech=None, hours=-0.0),
+        version("T1", "Open", 1, tech=None, hours=0.0, priority="Low"),
+        version("T1", "Open", 2, tech="", hours=0.0, priority="Low"),
+        version("", "Open", 1),
+        version(None, "Open", 1),
+    ]
+    cleaned = calendar_columns(spark.createDataFrame(rows, SCHEMA))
+    expected = [
+        (1, "f1", []),
+        (2, "f1", ["status", "created_date", "resolution_time_hours"]),
+        (3, "f1", ["priority"]),
+        (4, "f2", ["assigned_technician"]),
+    ]
+    for dealt in (cleaned, cleaned.repartition(5), cleaned.union(cleaned)):
+        got = versions.version_history(dealt).orderBy("ticket_id", "version").collect()
+        assert [(r.version, r.source_file, r.changed_fields) for r in got] == expected
+    assert versions.version_history(cleaned.limit(0)).collect() == []
+
+
 def test_reopened_tickets_name_who_closed_them(exports):
     assert {tuple(r) for r in versions.reopened_tickets(exports).collect()} == {
         ("T1", 1, D(2024, 5, 3), "Ana", "Ops", 1, 1), ("T2", 1, D(2024, 5, 2), "Bo", None, 1, 1),
